@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions import (
@@ -17,16 +17,10 @@ from daybook.functions import (
 from daybook.plans.fuel import STAGED_MEASURES
 
 
-def stage_prices(raw: DataFrame, timestamped: bool = False) -> DataFrame:
-    """Raw price rows (33 strings) -> 32 typed columns, one row per raw row.
-
-    ``price_id`` hashes the raw date text and the raw station id text, so two
-    spellings of one id (``04375``, ``4375``) give two keys. The station and
-    location names are dropped. With ``timestamped`` the day becomes its
-    midnight UTC timestamp (for time-range loads); everything else is equal.
-    """
+def staged_price_columns(timestamped: bool = False) -> list[Column]:
+    """The 32 typed column expressions of a staged price row, over raw columns."""
     day = date_to_timestamp("date") if timestamped else F.col("date")
-    return raw.select(
+    return [
         day.alias("date"),
         strict_integer("station_id", "station_id").alias("station_id"),
         surrogate_key(F.col("date").cast("string"), F.col("station_id")).alias("price_id"),
@@ -44,7 +38,18 @@ def stage_prices(raw: DataFrame, timestamped: bool = False) -> DataFrame:
         strict_integer("province_id", "province_id").alias("province_id"),
         strict_integer("municipality_id", "municipality_id").alias("municipality_id"),
         *[comma_decimal(m).alias(m) for m in STAGED_MEASURES],
-    )
+    ]
+
+
+def stage_prices(raw: DataFrame, timestamped: bool = False) -> DataFrame:
+    """Raw price rows (33 strings) -> 32 typed columns, one row per raw row.
+
+    ``price_id`` hashes the raw date text and the raw station id text, so two
+    spellings of one id (``04375``, ``4375``) give two keys. The station and
+    location names are dropped. With ``timestamped`` the day becomes its
+    midnight UTC timestamp (for time-range loads); everything else is equal.
+    """
+    return raw.select(*staged_price_columns(timestamped))
 
 
 def stage_regions(raw: DataFrame) -> DataFrame:
