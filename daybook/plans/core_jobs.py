@@ -70,7 +70,7 @@ def prices_deduped(spark: SparkSession, base: str) -> DataFrame:
 def prices_export(spark: SparkSession, base: str) -> DataFrame:
     """Daily prices with station attributes, exported as zstd Parquet."""
     out = run_folder(spark, "prices_export")
-    table_export(marts.prices_export(inputs.prices(spark, base), inputs.stations(spark, base)), out)
+    table_export(marts.prices_export(inputs.prices(spark, base), inputs.materialized_stations(spark, base)), out)
     return spark.read.parquet(out)
 
 

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.operators.joins import bounded_broadcast
 from daybook.plans import marts, staging
 from daybook.plans.fuel import RAW_PRICES_SCHEMA
+from daybook.session import cut_lineage
 from daybook.sources.tables import read_table
 
 
@@ -51,3 +53,20 @@ def stations_from(spark: SparkSession, base: str, staged: DataFrame) -> DataFram
 def stations(spark: SparkSession, base: str) -> DataFrame:
     """The station table over all raw rows (the full build, not written)."""
     return stations_from(spark, base, staged_prices(spark, base))
+
+
+# A station table holds one row per fuel station of a country (about 12,000
+# in Spain); five million rows is far above any real register.
+STATION_BROADCAST_ROWS = 5_000_000
+
+
+def station_lookup(spark: SparkSession, base: str, columns: list[str]) -> DataFrame:
+    """Distinct station attributes, materialized once in the shared folder
+    and marked for broadcast when its row count is within the bound."""
+    table = cut_lineage(stations(spark, base).select(*columns).distinct())
+    return bounded_broadcast(table, STATION_BROADCAST_ROWS)
+
+
+def materialized_stations(spark: SparkSession, base: str) -> DataFrame:
+    """The station table materialized once (reused and size-checked)."""
+    return cut_lineage(stations(spark, base))
