@@ -82,3 +82,8 @@ stations AS (
 CORE_WITH = f"WITH {STAGED_CTE},\n{LISTS_CTE},\n{PRICES_CTE},\n{STATIONS_CTE}\n"
 
 MEASURE_LIST = _M
+
+
+def core_with_where(condition: str) -> str:
+    """CORE_WITH over the raw rows that satisfy ``condition`` only."""
+    return CORE_WITH.replace("\nFROM raw_gas_prices\n", f"\nFROM raw_gas_prices WHERE {condition}\n", 1)

@@ -41,8 +41,17 @@ def raw_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return df.drop(MONTH) if schema is None or MONTH not in schema.fieldNames() else df
 
 
+def month_of(df: DataFrame, date_col: str):
+    """``trunc(date, month)``; for a timestamp, the month of its UTC day, so
+    the layout does not depend on the session time zone."""
+    c = F.col(date_col)
+    if isinstance(df.schema[date_col].dataType, (T.TimestampType, T.TimestampNTZType)):
+        c = F.date_from_unix_date(F.floor(F.unix_micros(c.cast("timestamp")) / 86_400_000_000).cast("int"))
+    return month_start(c)
+
+
 def with_month(df: DataFrame, date_col: str = "date") -> DataFrame:
-    return df.withColumn(MONTH, month_start(F.col(date_col)))
+    return df.withColumn(MONTH, month_of(df, date_col))
 
 
 def _month_layout(df: DataFrame, date_col: str) -> DataFrame:
@@ -85,10 +94,10 @@ def overwrite_months(df: DataFrame, path: str, months: list[dt.date], date_col:
     """
     if not months:
         return
-    rows = df.where(month_start(F.col(date_col)).isin(list(months)))
+    rows = df.where(month_of(df, date_col).isin(list(months)))
     # Which listed months receive rows: one small distinct over the new rows
     # (at most one value per listed month reaches the driver).
-    written = {r[0] for r in rows.select(month_start(F.col(date_col)).alias(MONTH)).distinct().collect()}
+    written = {r[0] for r in rows.select(month_of(df, date_col).alias(MONTH)).distinct().collect()}
     if written:
         (
             _month_layout(rows, date_col)
