@@ -104,31 +104,25 @@ def as_of(
     Takes the change point with the greatest date on or before the probe's
     day (the last one in sequence order among equal dates); NULLs when the
     probe precedes the first change point; the last vector stays in force
-    after the last observation. Implemented as one union sorted per key and
-    a running ``last(..., ignorenulls)`` instead of a range join, so each
-    key is one window partition and no pairs are formed.
+    after the last observation.
+
+    No range join and no wide window state: change points are numbered per
+    key in sequence order; probes and change-point dates are merged into one
+    narrow stream per key, where a running count of change points gives each
+    probe the ordinal of the one in force; a 1:1 equi-join on (key, ordinal)
+    then fetches its values. A probe with a NULL key matches nothing.
     """
-    vec = F.struct(*[F.col(v) for v in values])
-    cp = changes.select(*keys, F.col(date_col).alias("__d"), F.lit(0).alias("__kind"), vec.alias("__vec"),
-                        *[F.col(v).alias(f"__o{i}") for i, v in enumerate(values)], F.lit(None).cast(probes.schema[probe_col].dataType).alias(probe_col))
-    pr = probes.select(*keys, F.col(probe_col).alias("__d"), F.lit(1).alias("__kind"),
-                       F.lit(None).cast(vec_type(changes, values)).alias("__vec"),
-                       *[F.lit(None).cast(changes.schema[v].dataType).alias(f"__o{i}") for i, v in enumerate(values)],
-                       F.col(probe_col))
-    order = [F.col("__d").asc(), F.col("__kind").asc(), *ascending_nulls_last([f"__o{i}" for i in range(len(values))])]
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    found = F.last("__vec", ignorenulls=True).over(w)
-    both = cp.unionByName(pr).withColumn("__found", found).where(F.col("__kind") == 1)
-    key_ok = F.lit(True)
-    for k in keys:
-        key_ok = key_ok & F.col(k).isNotNull()
-    return both.select(*keys, probe_col, *[F.when(key_ok, F.col("__found")[v]).alias(v) for v in values])
-
-
-def vec_type(df: DataFrame, values: Sequence[str]):
-    from pyspark.sql import types as T
-
-    return T.StructType([T.StructField(v, df.schema[v].dataType) for v in values])
+    numbered = changes.withColumn(
+        "__k", F.row_number().over(Window.partitionBy(*keys).orderBy(*sequence_order(date_col, values)))
+    )
+    events = numbered.select(
+        *keys, F.col(date_col).alias("__d"), F.lit(0).alias("__kind"),
+        F.lit(None).cast(probes.schema[probe_col].dataType).alias(probe_col),
+    ).unionByName(probes.select(*keys, F.col(probe_col).alias("__d"), F.lit(1).alias("__kind"), probe_col))
+    running = Window.partitionBy(*keys).orderBy("__d", "__kind").rowsBetween(Window.unboundedPreceding, 0)
+    located = events.withColumn("__k", F.sum(1 - F.col("__kind")).over(running)).where(F.col("__kind") == 1)
+    found = numbered.select(*keys, "__k", *values)
+    return located.join(found, [*keys, "__k"], "left").select(*keys, probe_col, *values)
 
 
 def occurrence_number(df: DataFrame, keys: Sequence[str], date_col: str, name: str = "occurrence") -> DataFrame:

@@ -17,7 +17,7 @@ from daybook.sources.tables import read_table
 
 
 def raw_prices(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "raw_gas_prices", RAW_PRICES_SCHEMA)
+    return read_table(spark, base, "raw_gas_prices", RAW_PRICES_SCHEMA, spread=True)
 
 
 def staged_prices(spark: SparkSession, base: str, timestamped: bool = False) -> DataFrame:

@@ -23,10 +23,32 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Scan a landed table, under its declared schema when one is given."""
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A landed table stored as a few large row groups is read by a few tasks,
+    and everything up to the first shuffle (parsing, staging) would run on
+    them alone. Such a scan is redistributed round-robin over all cores; a
+    scan that already has enough splits (any large table) is left as it is,
+    so at scale this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(
+    spark: SparkSession, base: str, name: str, schema: T.StructType | None = None, spread: bool = False
+) -> DataFrame:
+    """Scan a landed table, under its declared schema when one is given.
+
+    With ``spread``, an under-partitioned scan is spread over all cores
+    (see :func:`spread_scan`).
+    """
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(table_path(base, name))
+    df = reader.parquet(table_path(base, name))
+    return spread_scan(df) if spread else df
 
 
 def raw_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
