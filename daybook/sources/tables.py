@@ -77,11 +77,11 @@ def with_month(df: DataFrame, date_col: str = "date") -> DataFrame:
 
 
 def _month_layout(df: DataFrame, date_col: str) -> DataFrame:
-    # Range-partition on (month, rest of the row's leading key) so each task
-    # writes into about one month folder while a large month is still split
-    # over many tasks; sizes follow the data, not a fixed file count.
-    keyed = with_month(df, date_col)
-    return keyed.repartitionByRange(F.col(MONTH), *[F.col(c) for c in df.columns[:2] if c != date_col])
+    # Rebalance on the month: rows of a month meet in one task, so each task
+    # writes about one month folder; adaptive execution splits a month
+    # larger than the advisory partition size over several tasks and merges
+    # small ones, without a sampling pass over the input.
+    return with_month(df, date_col).hint("rebalance", MONTH)
 
 
 def write_by_month(df: DataFrame, path: str, date_col: str = "date", mode: str = "overwrite") -> None:
