@@ -55,9 +55,11 @@ def comma_decimal(col: str | Column, precision: int = 38, scale: int = 9) -> Col
     decimal number gives NULL. Extra digits round half away from zero.
     """
     dotted = F.translate(as_col(col), ",", ".")
-    return F.when(
-        dotted.rlike(PLAIN_DECIMAL), dotted.try_cast(f"decimal({precision},{scale})")
-    )
+    # The cast alone would also take exponents ("1e5"), padding and
+    # non-ASCII digits. Deleting digits, signs and dots must leave nothing;
+    # the cast itself enforces their order. Cheaper than a regex per value.
+    plain_chars = F.translate(dotted, "0123456789+-.", "") == F.lit("")
+    return F.when(plain_chars, dotted.try_cast(f"decimal({precision},{scale})"))
 
 
 def comma_double(col: str | Column) -> Column:
