@@ -19,7 +19,7 @@ def _trim(c: str) -> str:
     return f"trim({c}, {WS})"
 
 
-def _dec(c: str) -> str:
+def decimal_sql(c: str) -> str:
     dotted = f"replace({c}, ',', '.')"
     return f"CASE WHEN regexp_matches({dotted}, '{PLAIN_DECIMAL}') THEN TRY_CAST({dotted} AS DECIMAL(38,9)) END"
 
@@ -42,7 +42,7 @@ def staged_select(date_expr: str = "date") -> str:
         "CAST(region_id AS BIGINT) AS region_id",
         "CAST(province_id AS BIGINT) AS province_id",
         "CAST(municipality_id AS BIGINT) AS municipality_id",
-        *[f"{_dec(m)} AS {m}" for m in STAGED_MEASURES],
+        *[f"{decimal_sql(m)} AS {m}" for m in STAGED_MEASURES],
     ]
     return "SELECT " + ",\n  ".join(cols) + "\nFROM raw_gas_prices"
 
