@@ -313,3 +313,31 @@ r AS (SELECT b.brand, date_trunc('month', p.date)::DATE AS month, p.gasoline_95E
 nat AS (SELECT month, avg(gasoline_95E5) AS na FROM r GROUP BY month)
 SELECT brand, r.month, count(*) AS station_days, avg(gasoline_95E5) AS avg_price, avg(gasoline_95E5) / any_value(na) AS "index"
 FROM r JOIN nat USING (month) GROUP BY brand, r.month"""
+
+
+def province_price_dispersion(spark: SparkSession, base: str) -> DataFrame:
+    """Daily spread of diesel prices per province: range and interquartile
+    range (linear interpolation between ranks), with the station-days
+    behind them. Exact percentiles keep one count per distinct price of a
+    province-day, a set bounded by the stations of the province."""
+    located = _located_prices(spark, base, "province_id").where(F.col("diesel_A").isNotNull())
+    d = F.col("diesel_A").cast("double")
+    q = F.percentile(d, F.array(F.lit(0.25), F.lit(0.75)))
+    return (
+        located.groupBy("province_id", "date")
+        .agg(F.count(F.lit(1)).alias("stations"), F.min(d).alias("min_price"), F.max(d).alias("max_price"), q.alias("q"))
+        .select(
+            "province_id", "date", "stations", "min_price", "max_price",
+            (F.col("max_price") - F.col("min_price")).alias("price_range"),
+            F.col("q")[0].alias("p25"), F.col("q")[1].alias("p75"),
+            (F.col("q")[1] - F.col("q")[0]).alias("iqr"),
+        )
+    )
+
+
+PROVINCE_PRICE_DISPERSION_SQL = CORE_WITH + _LOC + """SELECT province_id, date, count(*) AS stations,
+  min(CAST(diesel_A AS DOUBLE)) AS min_price, max(CAST(diesel_A AS DOUBLE)) AS max_price,
+  max(CAST(diesel_A AS DOUBLE)) - min(CAST(diesel_A AS DOUBLE)) AS price_range,
+  quantile_cont(CAST(diesel_A AS DOUBLE), 0.25) AS p25, quantile_cont(CAST(diesel_A AS DOUBLE), 0.75) AS p75,
+  quantile_cont(CAST(diesel_A AS DOUBLE), 0.75) - quantile_cont(CAST(diesel_A AS DOUBLE), 0.25) AS iqr
+FROM loc WHERE province_id IS NOT NULL AND diesel_A IS NOT NULL GROUP BY province_id, date"""

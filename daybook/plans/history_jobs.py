@@ -383,3 +383,29 @@ WHERE gasoline_95E5 IS NOT NULL AND prev_gasoline_95E5 IS NOT NULL AND abs(gasol
 PRICE_VOLATILITY_PER_STATION_SQL = CHANGES_WITH + """SELECT station_id, count(*) AS moves, avg(m) AS mean_move, stddev_samp(m) AS stddev_move, max(abs(m)) AS max_abs_move
 FROM (SELECT station_id, CAST(diesel_A - prev_diesel_A AS DOUBLE) AS m FROM seq WHERE diesel_A IS NOT NULL AND prev_diesel_A IS NOT NULL)
 GROUP BY station_id HAVING count(*) >= 2"""
+
+
+def station_rebrand_events(spark: SparkSession, base: str) -> DataFrame:
+    """Days a station's brand sign changed: the first day each new sign
+    appears, with the sign it replaced (per-day rows in first-seen order)."""
+    staged = inputs.staged_prices(spark, base)
+    tie = [c for c in STATION_COLUMNS if c != "station_id"]
+    per_day = first_row_per_key(
+        staged.select("date", *STATION_COLUMNS), ["station_id", "date"], ascending_nulls_last(tie)
+    )
+    signs = H.change_points(per_day.select("station_id", "date", "name"), KEY, "date", ["name"], first_flag="__first")
+    w = Window.partitionBy("station_id").orderBy("date")
+    return (
+        signs.withColumn("previous_name", F.lag("name").over(w))
+        .where(~F.col("__first"))
+        .select("station_id", F.col("date").alias("changed_on"), "previous_name", "name")
+    )
+
+
+STATION_REBRAND_EVENTS_SQL = CORE_WITH + f""", per_day AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY station_id, date ORDER BY {_TIE}) AS k FROM stg) WHERE k = 1),
+v AS (SELECT station_id, date, name, row_number() OVER (PARTITION BY station_id ORDER BY date) AS rn,
+        name IS NOT DISTINCT FROM lag(name) OVER (PARTITION BY station_id ORDER BY date) AS same FROM per_day),
+s AS (SELECT * FROM v WHERE rn = 1 OR NOT same),
+e AS (SELECT station_id, date, lag(name) OVER (PARTITION BY station_id ORDER BY date) AS previous_name, name, rn FROM s)
+SELECT station_id, date AS changed_on, previous_name, name FROM e WHERE rn > 1"""
