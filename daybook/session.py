@@ -35,6 +35,19 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/daybook/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_run_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the caller itself created with
+    :func:`run_folder` in the same run, once nothing reads it any more.
+
+    Refuses any path outside the shared ``daybook`` scratch area.
+    """
+    scratch = f"{shared_dir(spark)}/daybook/"
+    if not path.startswith(scratch) or "/" in path[len(scratch):]:
+        raise ValueError(f"not a scratch folder of this library: {path}")
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
