@@ -118,7 +118,7 @@ def overwrite_months(df: DataFrame, path: str, months: list[dt.date], date_col:
         return
     rows = df.where(month_of(df, date_col).isin(list(months)))
     # Which listed months receive rows: one small distinct over the new rows
-    # (at most one value per listed month reaches the driver).
+    # (at most one value per listed month reaches the Spark driver).
     written = {r[0] for r in rows.select(month_of(df, date_col).alias(MONTH)).distinct().collect()}
     if written:
         (
