@@ -76,12 +76,21 @@ def with_month(df: DataFrame, date_col: str = "date") -> DataFrame:
     return df.withColumn(MONTH, month_of(df, date_col))
 
 
+# Without adaptive execution a month cannot be split at run time; it is then
+# hashed over this many tasks instead.
+STATIC_BUCKETS_PER_MONTH = 32
+
+
 def _month_layout(df: DataFrame, date_col: str) -> DataFrame:
     # Rebalance on the month: rows of a month meet in one task, so each task
     # writes about one month folder; adaptive execution splits a month
     # larger than the advisory partition size over several tasks and merges
     # small ones, without a sampling pass over the input.
-    return with_month(df, date_col).hint("rebalance", MONTH)
+    keyed = with_month(df, date_col)
+    if df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
+        return keyed.hint("rebalance", MONTH)
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(STATIC_BUCKETS_PER_MONTH))
+    return keyed.repartition(F.col(MONTH), bucket)
 
 
 def write_by_month(df: DataFrame, path: str, date_col: str = "date", mode: str = "overwrite") -> None:

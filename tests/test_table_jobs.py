@@ -92,3 +92,14 @@ def test_bounded_scan_prunes_month_partitions(spark, small_dir):
     table = spark.read.parquet(build_prices_table(spark, small_dir))
     plan = bounded_scan(table, BOUNDED_SCAN_START, BOUNDED_SCAN_END)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month" in plan and "PushedFilters" in plan
+
+
+def test_month_layout_without_adaptive_execution(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        target = run_folder(spark, "t")
+        rows = [(dt.date(2025, 1 + i % 3, 1 + i % 28), i, i) for i in range(300)]
+        write_by_month(_table(spark, rows), target)
+        assert sorted(tuple(r) for r in raw_scan(spark, target).collect()) == sorted(rows)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
