@@ -103,3 +103,13 @@ def test_month_layout_without_adaptive_execution(spark):
         assert sorted(tuple(r) for r in raw_scan(spark, target).collect()) == sorted(rows)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_month_window_prunes_partitions_of_a_month_laid_out_table(spark):
+    target = run_folder(spark, "t")
+    rows = [(dt.date(2025, m, 3), m, m) for m in range(1, 7)]
+    write_by_month(_table(spark, rows), target)
+    got = I.month_window_filter(spark.read.parquet(target), "date", dt.date(2025, 2, 15), dt.date(2025, 4, 30))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan
+    assert sorted(r["k"] for r in got.collect()) == [3, 4]
