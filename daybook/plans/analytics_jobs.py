@@ -207,8 +207,10 @@ def brand_price_index(spark: SparkSession, base: str) -> DataFrame:
     per_brand = rows.groupBy("brand", "month").agg(
         F.count(F.lit(1)).alias("station_days"), F.sum("gasoline_95E5").alias("t")
     )
-    national = per_brand.groupBy("month").agg(F.sum("station_days").alias("nn"), F.sum("t").alias("nt"))
-    return per_brand.join(national, "month").select(
+    # The national figures per month from the (small) per-brand table.
+    month = Window.partitionBy("month")
+    national = per_brand.withColumn("nn", F.sum("station_days").over(month)).withColumn("nt", F.sum("t").over(month))
+    return national.select(
         "brand", "month", "station_days", mean("t", "station_days").alias("avg_price"),
         (mean("t", "station_days") / mean("nt", "nn")).alias("index"),
     )

@@ -65,12 +65,12 @@ AS_OF_DAYS = [
 
 def prices_as_of_date(spark: SparkSession, base: str) -> DataFrame:
     """The price vector in force at every station on a list of days."""
-    prices = inputs.prices(spark, base)
+    changes = price_changes(inputs.prices(spark, base))
     days = F.array(*[F.lit(d) for d in AS_OF_DAYS])
-    probes = prices.select("station_id").distinct().select("station_id", F.explode(days).alias("day"))
-    return H.as_of(probes, price_changes(prices), KEY, "day", "date", MEASURES).select(
-        "station_id", "day", *MEASURES
-    )
+    # Every station of the price table has a first change point, so the
+    # change points list the same stations without another pass.
+    probes = changes.select("station_id").distinct().select("station_id", F.explode(days).alias("day"))
+    return H.as_of(probes, changes, KEY, "day", "date", MEASURES).select("station_id", "day", *MEASURES)
 
 
 def change_points_roundtrip_check(spark: SparkSession, base: str) -> DataFrame:
@@ -265,18 +265,19 @@ def price_jump_events(spark: SparkSession, base: str) -> DataFrame:
     """Moves of at least 0.100 in diesel or petrol price between a station's
     consecutive reports."""
     seq = H.previous_row(inputs.prices(spark, base), KEY, "date", MEASURES, JUMP_FUELS)
-    parts = []
-    for fuel in JUMP_FUELS:
-        change = (F.col(fuel) - F.col(f"prev_{fuel}")).cast("decimal(38,9)")
-        parts.append(
-            seq.where(F.col(fuel).isNotNull() & F.col(f"prev_{fuel}").isNotNull())
-            .where(F.abs(change) >= F.lit(JUMP_THRESHOLD).cast("decimal(38,9)"))
-            .select(
-                "station_id", "date", F.lit(fuel).alias("fuel"), F.col("prev_date").alias("previous_date"),
-                F.col(f"prev_{fuel}").alias("previous_value"), F.col(fuel).alias("value"), change.alias("change"),
-            )
-        )
-    return parts[0].unionByName(parts[1])
+    # Both fuels from one pass over the ordered rows.
+    moves = F.array(*[
+        F.struct(F.lit(f).alias("fuel"), F.col(f"prev_{f}").alias("previous_value"), F.col(f).alias("value"))
+        for f in JUMP_FUELS
+    ])
+    change = (F.col("m.value") - F.col("m.previous_value")).cast("decimal(38,9)")
+    return (
+        seq.select("station_id", "date", F.col("prev_date").alias("previous_date"), F.explode(moves).alias("m"))
+        .where(F.col("m.value").isNotNull() & F.col("m.previous_value").isNotNull())
+        .where(F.abs(change) >= F.lit(JUMP_THRESHOLD).cast("decimal(38,9)"))
+        .select("station_id", "date", F.col("m.fuel").alias("fuel"), "previous_date",
+                F.col("m.previous_value").alias("previous_value"), F.col("m.value").alias("value"), change.alias("change"))
+    )
 
 
 def price_volatility_per_station(spark: SparkSession, base: str) -> DataFrame:
