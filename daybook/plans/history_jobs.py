@@ -16,6 +16,7 @@ from daybook.operators.joins import bounded_broadcast
 from daybook.plans import inputs
 from daybook.plans.fuel import MEASURES, PRICES_COLUMNS, STATION_ATTRIBUTES, STATION_COLUMNS
 from daybook.plans.sql_common import CORE_WITH, MEASURE_LIST
+from daybook.session import cut_lineage
 
 KEY = ["station_id"]
 
@@ -65,7 +66,10 @@ AS_OF_DAYS = [
 
 def prices_as_of_date(spark: SparkSession, base: str) -> DataFrame:
     """The price vector in force at every station on a list of days."""
-    changes = price_changes(inputs.prices(spark, base))
+    # The change points are read three times below (stations, events and
+    # values); they are a fraction of the daily rows, so they are
+    # materialized once in the shared folder instead of recomputed.
+    changes = cut_lineage(price_changes(inputs.prices(spark, base)))
     days = F.array(*[F.lit(d) for d in AS_OF_DAYS])
     # Every station of the price table has a first change point, so the
     # change points list the same stations without another pass.
