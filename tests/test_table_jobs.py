@@ -113,3 +113,20 @@ def test_month_window_prunes_partitions_of_a_month_laid_out_table(spark):
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month" in plan
     assert sorted(r["k"] for r in got.collect()) == [3, 4]
+
+
+def test_month_overwrite_and_range_replace_are_idempotent(spark):
+    target = run_folder(spark, "t")
+    base_rows = [(dt.date(2025, m, d), m, d) for m in (1, 2, 3) for d in (1, 15, 28)]
+    write_by_month(_table(spark, base_rows), target)
+    new = _table(spark, [(dt.date(2025, 2, 10), 9, 9), (dt.date(2025, 3, 3), 8, 8)])
+    snapshots = []
+    for _ in range(2):
+        I.month_insert_overwrite(new, target, dt.date(2025, 2, 1), dt.date(2025, 2, 28))
+        I.time_range_replace(spark, new, target, dt.date(2025, 3, 1), dt.date(2025, 3, 20))
+        snapshots.append(sorted(tuple(r) for r in raw_scan(spark, target).collect()))
+    assert snapshots[0] == snapshots[1]
+    assert snapshots[0] == sorted([
+        (dt.date(2025, 1, 1), 1, 1), (dt.date(2025, 1, 15), 1, 15), (dt.date(2025, 1, 28), 1, 28),
+        (dt.date(2025, 2, 10), 9, 9), (dt.date(2025, 3, 3), 8, 8), (dt.date(2025, 3, 28), 3, 28),
+    ])
