@@ -51,7 +51,9 @@ def _exact_quantile(values, q):
     return values[-1]
 
 
-def test_quantiles_within_rank_tolerance(spark, small_dir):
+@pytest.mark.parametrize("where", ["small_dir", "odd_dir"])
+def test_quantiles_within_rank_tolerance(spark, request, where):
+    small_dir = request.getfixturevalue(where)
     got = J.approx_price_quantiles_by_province(spark, small_dir).toPandas()
     values = duckdb_frame(
         J.CORE_WITH + J._LOC + "SELECT province_id, date_trunc('month', date)::DATE AS month, diesel_A FROM loc "
@@ -70,7 +72,9 @@ def test_quantiles_within_rank_tolerance(spark, small_dir):
             assert _exact_quantile(vals, q - 0.01) <= v <= _exact_quantile(vals, q + 0.01)
 
 
-def test_top_brands_cover_every_heavy_brand(spark, small_dir):
+@pytest.mark.parametrize("where", ["small_dir", "odd_dir"])
+def test_top_brands_cover_every_heavy_brand(spark, request, where):
+    small_dir = request.getfixturevalue(where)
     from daybook.plans.sql_common import WS
 
     got = {r["brand"]: r["rows_estimate"] for r in J.approx_top_brands(spark, small_dir).collect()}
