@@ -62,6 +62,8 @@ def assert_same(spark_df, sql: str, base: str, digits: int = 6) -> None:
         list(want_pdf.columns),
     )
     got, want = rows(got_pdf, digits), rows(want_pdf, digits)
+    if got != want and _close(got_pdf, want_pdf):
+        return
     if got != want:
         missing = list((want - got).items())[:5]
         extra = list((got - want).items())[:5]
@@ -69,3 +71,26 @@ def assert_same(spark_df, sql: str, base: str, digits: int = 6) -> None:
             f"rows differ: got {sum(got.values())}, want {sum(want.values())}\n"
             f"missing (first 5): {missing}\nextra (first 5): {extra}"
         )
+
+
+def _coarse(v):
+    if isinstance(v, float):
+        return ("f", round(v, 3))
+    return ("v", repr(v))
+
+
+def _close(got_pdf: pd.DataFrame, want_pdf: pd.DataFrame, tol: float = 1e-7) -> bool:
+    """Equal up to ``tol`` on numbers: rows are paired after sorting on a
+    coarse key, which only a last-digit rounding difference leaves equal."""
+    a = sorted(rows(got_pdf, 12).elements(), key=lambda r: tuple(_coarse(v) for v in r))
+    b = sorted(rows(want_pdf, 12).elements(), key=lambda r: tuple(_coarse(v) for v in r))
+    if len(a) != len(b):
+        return False
+    for ra, rb in zip(a, b):
+        for x, y in zip(ra, rb):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=tol, abs_tol=tol):
+                    return False
+            elif x != y:
+                return False
+    return True
