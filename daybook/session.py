@@ -2,13 +2,14 @@
 
 Everything lands under the shared folder the cluster names in
 ``spark.checkpoint.dir`` (or a ``daybook.workspace`` setting). No
-machine-local temporary folder is used, so executors on any host read back
-what others wrote, and a lost executor's work is recomputed from lineage or
+machine-local temporary folder is used on a cluster, so executors on any host
+read back what others wrote, and a lost executor's work is recomputed from lineage or
 from the written table.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,12 @@ WORKSPACE_CONF = "daybook.workspace"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by the session; an error when none is set."""
+    """The shared folder named by the session.
+
+    Where none is set, a session that runs in this process alone gets a
+    temporary one of its own; on a cluster that is an error, since executors
+    would not see each other's files.
+    """
     for key in (WORKSPACE_CONF, "spark.checkpoint.dir"):
         value = spark.conf.get(key, None)
         if value:
@@ -25,6 +31,9 @@ def shared_dir(spark: SparkSession) -> str:
     jdir = spark.sparkContext.getCheckpointDir()
     if jdir:
         return jdir.rstrip("/")
+    if spark.sparkContext.master.split("[")[0] == "local":
+        spark.conf.set(WORKSPACE_CONF, tempfile.mkdtemp(prefix="daybook-"))
+        return spark.conf.get(WORKSPACE_CONF)
     raise RuntimeError(
         "no shared folder configured: set spark.checkpoint.dir (or daybook.workspace)"
     )
@@ -68,3 +77,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists (checked through Hadoop's file system)."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
+
+
+def through_parquet(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder of the shared workspace and
+    read it back.
+
+    The result has a one-scan plan with size estimates taken from the files,
+    so iterative jobs neither grow their plans nor their estimates, and a lost
+    executor only means reading the files again.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
