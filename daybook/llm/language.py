@@ -143,7 +143,8 @@ class LanguageModels:
         return bits / np.maximum(length, 1)[:, None], length, has_letter
 
     def decide(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """Language, confidence from 0 to 1, and whether the text fits none of them."""
+        """Language, confidence from 0 to 1, and whether the text fits none of them: it
+        takes more bits than held-back texts do, and is nearer to blind guessing."""
         if not self.models:
             return ["und"] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)
         bits, length, has_letter = self.bits(texts)
@@ -151,7 +152,9 @@ class LanguageModels:
         behind = (bits - bits.min(axis=1)[:, None]) * np.minimum(length, 64)[:, None]
         score = np.where(has_letter, 1 / np.exp2(-behind).sum(axis=1), 0.0)
         mean, spread, noise = (np.array([getattr(m, k) for m in self.models])[best] for k in ("mean", "spread", "noise"))
-        odd = bits.min(axis=1) > mean + 6 * np.sqrt(spread**2 + noise**2 / np.maximum(length, 1))
+        usual = mean + 6 * np.sqrt(spread**2 + noise**2 / np.maximum(length, 1))
+        guessing = -np.array([m.floor for m in self.models])[best]
+        odd = bits.min(axis=1) > np.maximum(usual, (mean + guessing) / 2)
         names = [self.languages[b] if ok else "und" for b, ok in zip(best, has_letter)]
         return names, score, odd | ~has_letter
 
