@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.llm.texts import GOLD, scramble, slices
@@ -72,7 +74,8 @@ class Vocabulary:
         self.keys, self.ids = keys[order], np.array(list(texts.values()))[order]
         if (self.keys[1:] == self.keys[:-1]).any():
             raise ValueError("two pieces share a hash")
-        self.first = np.searchsorted(self.keys >> np.uint64(48), np.arange(65537, dtype=np.uint64))
+        self.seen = np.zeros(1 << 20, bool)  # first bits that any key has
+        self.seen[self.keys >> np.uint64(44)] = True
         lengths = np.zeros(self.size + 1, np.int64)
         hashes = np.zeros(self.size + 1, np.uint64)
         for t, i in texts.items():
@@ -101,8 +104,12 @@ class Vocabulary:
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Ids of the pieces with these hashes; the id ``size`` where there is none."""
-        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-        return np.where(self.keys[at] == hashes, self.ids[at], self.size)
+        out = np.full(hashes.shape, self.size, np.int32)
+        likely = np.nonzero(self.seen[hashes >> np.uint64(44)])
+        wanted = hashes[likely]
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        out[likely] = np.where(self.keys[at] == wanted, self.ids[at], self.size)
+        return out
 
     def stay_apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether merging leaves the border between neighbours ``a`` and ``b``.
@@ -133,42 +140,55 @@ class Vocabulary:
         apart = np.flatnonzero(~np.isin(codes[:-1] << 21 | codes[1:], self.pairs)) + 1
         return [word[a:b] for a, b in zip([0, *apart], [*apart, len(word)])]
 
-    def search(self, texts: list[str]) -> list[np.ndarray]:
-        """The pieces of words of one common length."""
+    def search(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces of words of one common length: all ids in one array, and how
+        many each word has."""
         n, length = len(texts), len(texts[0])
         codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).reshape(n, length)
         values = scramble((codes.astype(np.uint64) + np.uint64(1)) * GOLD)
-        best = np.full((n, length + 1), -np.inf)
-        best[:, 0] = 0
-        came = np.zeros((n, length + 1), np.int64)  # length of the piece that ends here
-        last = np.full((n, length + 1), self.size)  # and its id
-        most = min(self.longest, length)
-        found = np.full((most + 1, n, length + 1), self.size, np.int32)  # by length and end
+        most, rows = min(self.longest, length), np.arange(n)
+        found = np.full((n, length + 1, most + 1), self.size, np.int32)  # by end and length
         rolling = np.zeros((n, length), np.uint64)
         for k in range(1, most + 1):
             rolling = rolling[:, : length - k + 1] * _BASE + values[:, k - 1 :]
-            found[k, :, k:] = self.find(scramble(rolling))
+            found[:, k:, k] = self.find(scramble(rolling))
+        best = np.full((n, length + 1), -np.inf)
+        best[:, 0] = 0
+        last = np.full((n, length + 1), self.size, np.int32)  # the piece that ends here
+        came = np.zeros((n, length + 1), np.int64)  # and where it begins
         for end in range(1, length + 1):
-            for k in range(1, min(most, end) + 1):
-                piece, before = found[k, :, end], best[:, end - k]
-                rows = np.flatnonzero((piece < self.size) | (k == 1))
-                if not len(rows):
-                    continue
-                score = before[rows] + self.scores[piece[rows]]
-                rows, score = rows[score > best[rows, end]], score[score > best[rows, end]]
-                if self.merges and end > k and len(rows):
-                    fits = self.stay_apart(last[rows, end - k], piece[rows])
-                    rows, score = rows[fits], score[fits]
-                best[rows, end], came[rows, end], last[rows, end] = score, k, piece[rows]
-        out: list[np.ndarray] = []
-        for row, text in enumerate(texts):
-            ids, end = [], length
-            while end:
-                k, piece = came[row, end], last[row, end]
-                ids.append([piece] if piece < self.size else self.byte_ids[list(text[end - 1].encode())])
-                end -= k
-            out.append(np.concatenate(ids[::-1]).astype(np.int32))
-        return out
+            sizes = np.arange(1, min(most, end) + 1)
+            piece, before = found[:, end, 1 : len(sizes) + 1], best[:, end - sizes]
+            score = np.where((piece < self.size) | (sizes == 1), before + self.scores[piece], -np.inf)
+            if self.merges:
+                row, k = np.nonzero((score > -np.inf) & (sizes < end))
+                apart = self.stay_apart(last[row, end - sizes[k]], piece[row, k])
+                score[row[~apart], k[~apart]] = -np.inf
+            k = score.argmax(axis=1)
+            best[:, end], last[:, end], came[:, end] = score[rows, k], piece[rows, k], end - sizes[k]
+        steps, end = [], np.full(n, length)
+        while end.any():
+            piece = last[rows, end].astype(np.int64)
+            unknown = (piece == self.size) & (end > 0)
+            piece[unknown] += 1 + codes[rows[unknown], end[unknown] - 1]
+            steps.append(np.where(end > 0, piece, -1))
+            end = came[rows, end]
+        taken = np.stack(steps[::-1], axis=1)
+        return self._with_bytes(taken[taken >= 0], (taken >= 0).sum(axis=1))
+
+    def _with_bytes(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Put byte pieces in place of unknown characters, which stand above ``size``."""
+        codes = ids - self.size - 1
+        if not (codes >= 0).any():
+            return ids.astype(np.int32), counts
+        width = np.where(codes < 0, 1, 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF))
+        starts = np.cumsum(width) - width
+        out = np.repeat(ids, width)
+        for code in np.unique(codes[codes >= 0]):
+            for k, value in enumerate(chr(code).encode()):
+                out[starts[codes == code] + k] = self.byte_ids[value]
+        owner = np.repeat(np.arange(len(counts)), counts)
+        return out.astype(np.int32), np.bincount(owner, width, len(counts)).astype(np.int64)
 
 
 def hash_pair(a: str, b: str) -> int:
@@ -187,34 +207,48 @@ def _text_hash(text: str) -> np.uint64:
     return scramble(np.array([_raw_hash(text)]))[0]
 
 
+def gather(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Runs of ``values`` one after another."""
+    ends = np.cumsum(counts)
+    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + counts, counts)]
+
+
 class Encoder:
     """Encodes many texts, searching each distinct word once."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
+        self.piece_bytes = np.frombuffer(b"".join(vocabulary.bytes), np.uint8)
+        self.piece_sizes = np.array([len(x) for x in vocabulary.bytes])
         self._forget()
 
     def _forget(self) -> None:
         self.numbers: dict[str, int] = {}
-        self.ids = [np.zeros(0, np.int32)]
-        self.counts = [np.zeros(0, np.int64)]
-
-    def _learn(self, words: Iterable[str]) -> None:
-        parts = {w: self.vocabulary.cut(w) if len(w) > LONG_WORD else [w] for w in words}
-        by_length: dict[int, set[str]] = {}
-        for pieces in parts.values():
-            for p in pieces:
-                by_length.setdefault(len(p), set()).add(p)
-        solved: dict[str, np.ndarray] = {}
+        self.ids, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64)
+
+    def _add(self, words: list[str], ids: np.ndarray, counts: np.ndarray) -> None:
+        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
+        self.ids, self.counts = np.concatenate((self.ids, ids)), np.concatenate((self.counts, counts))
+
+    def _learn(self, words: set[str]) -> None:
+        long = {w: self.vocabulary.cut(w) for w in words if len(w) > LONG_WORD}
+        words = words.difference(long).union(*long.values()).difference(self.numbers)
+        by_length: dict[int, list[str]] = {}
+        for w in sorted(words):
+            by_length.setdefault(len(w), []).append(w)
+        found = []
         for length, group in by_length.items():
-            group, step = sorted(group), max(1, 200_000 // length)
-            for i in range(0, len(group), step):
-                solved.update(zip(group[i : i + step], self.vocabulary.search(group[i : i + step])))
-        found = [solved[p[0]] if len(p) == 1 else np.concatenate([solved[x] for x in p]) for p in parts.values()]
-        for w in parts:
-            self.numbers[w] = len(self.numbers)
-        self.ids.append(np.concatenate(found))
-        self.counts.append(np.array([len(x) for x in found]))
+            step = max(1, 200_000 // length)
+            found += [(group[i : i + step], *self.vocabulary.search(group[i : i + step])) for i in range(0, len(group), step)]
+        if found:
+            self._add([w for g in found for w in g[0]], np.concatenate([g[1] for g in found]), np.concatenate([g[2] for g in found]))
+        long = {w: parts for w, parts in long.items() if w not in self.numbers}
+        if long:
+            starts = np.cumsum(self.counts) - self.counts
+            at = np.array([self.numbers[p] for parts in long.values() for p in parts])
+            owner = np.repeat(np.arange(len(long)), [len(parts) for parts in long.values()])
+            ids = gather(self.ids, starts[at], self.counts[at])
+            self._add(list(long), ids, np.bincount(owner, self.counts[at], len(long)).astype(np.int64))
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text's ids begin (and the last end)."""
@@ -222,21 +256,21 @@ class Encoder:
         cut = [re.findall(" +[^ ]*|[^ ]+", prefix + t) if t else [] for t in texts]
         if len(self.numbers) > KEPT_WORDS:
             self._forget()
-        new = {w for words in cut for w in words}.difference(self.numbers)
+        new = set().union(*cut).difference(self.numbers)
         if new:
-            self._learn(sorted(new))
-            self.ids, self.counts = [np.concatenate(self.ids)], [np.concatenate(self.counts)]
-        at = np.fromiter((self.numbers[w] for words in cut for w in words), np.int64)
-        counts, starts = self.counts[0], np.cumsum(self.counts[0]) - self.counts[0]
-        taken = counts[at]
-        ends = np.concatenate(([0], np.cumsum(taken)))
-        flat = self.ids[0][np.arange(ends[-1]) + np.repeat(starts[at] - ends[:-1], taken)]
-        return flat, ends[np.cumsum([0, *map(len, cut)])]
+            self._learn(new)
+        at = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(cut)), np.int64)
+        taken = self.counts[at]
+        flat = gather(self.ids, (np.cumsum(self.counts) - self.counts)[at], taken)
+        return flat, np.concatenate(([0], np.cumsum(taken)))[np.cumsum([0, *map(len, cut)])]
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text that these ids stand for."""
-        text = b"".join(map(self.vocabulary.bytes.__getitem__, ids)).decode("utf-8", "replace")
-        return text[1:] if self.vocabulary.has_prefix and text[:1] == " " else text
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
+        """The texts that these ids stand for; ``ends`` as given by :meth:`encode`."""
+        sizes = self.piece_sizes[ids]
+        data = gather(self.piece_bytes, (np.cumsum(self.piece_sizes) - self.piece_sizes)[ids], sizes).tobytes()
+        at = np.concatenate(([0], np.cumsum(sizes)))[ends].tolist()
+        texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(at, at[1:])]
+        return [t[1:] if t[:1] == " " else t for t in texts] if self.vocabulary.has_prefix else texts
 
 
 @lru_cache(maxsize=2)
@@ -288,11 +322,12 @@ def decode_pieces(tokens: DataFrame, model: bytes, ids: str = "token_ids", into:
         for batch in batches:
             for i in range(0, batch.num_rows, 512):
                 part = batch.slice(i, 512)
-                texts = [None if x is None else coder.decode(x) for x in part.column(ids).to_pylist()]
+                lists = part.column(ids)
+                counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+                texts = coder.decode(lists.flatten().to_numpy(), np.concatenate(([0], np.cumsum(counts))))
                 names = [n for n in part.schema.names if n != into]
-                yield pa.RecordBatch.from_arrays(
-                    [*(part.column(n) for n in names), pa.array(texts, pa.string())], [*names, into]
-                )
+                column = pa.array(texts, pa.string(), mask=np.asarray(lists.is_null()))
+                yield pa.RecordBatch.from_arrays([*(part.column(n) for n in names), column], [*names, into])
 
     return tokens.mapInArrow(decode, _replaced(tokens, {into: "string"}))
 
