@@ -122,7 +122,7 @@ def _links(a: list[np.ndarray], b: list[np.ndarray] | None, percent: int) -> np.
     return 100 * common >= percent * (total - common)
 
 
-def _chain(linked: np.ndarray, ids: np.ndarray, others: np.ndarray) -> list[tuple[int, int]]:
+def chain(linked: np.ndarray, ids: np.ndarray, others: np.ndarray) -> list[tuple[int, int]]:
     """As few pairs as connect what ``linked`` connects between ``ids`` and ``others``."""
     pairs, left, right = [], np.ones(len(ids), bool), np.ones(len(others), bool)
     for start in range(len(ids)):
@@ -185,7 +185,7 @@ def near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", shingl
         pairs = []
         if len(a) and len(b):
             linked = _links([sets[k] for k in a], None if same else [sets[k] for k in b], percent)
-            pairs = [p for p in _chain(linked, ids[a], ids[b]) if p[0] != p[1]]
+            pairs = [p for p in chain(linked, ids[a], ids[b]) if p[0] != p[1]]
         return pa.table({"a": pa.array([p[0] for p in pairs], pa.int64()), "b": pa.array([p[1] for p in pairs], pa.int64())})
 
     links = placed.join(full, "id").groupBy("family", "i", "j").applyInArrow(compare, "a long, b long")
