@@ -61,20 +61,33 @@ def _powers(base: int, n: int) -> np.ndarray:
 _power_table: list[np.ndarray] = [np.zeros(0, np.uint64), np.zeros(0, np.uint64)]
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the hash base and of its inverse, more than ``n`` of each."""
+    if len(_power_table[0]) <= n:
+        size = max(1 << 21, 2 * n)
+        _power_table[:] = [_powers(_BASE, size), _powers(_UNBASE, size)]
+    return _power_table[0], _power_table[1]
+
+
+def prefix_hashes(values: np.ndarray) -> np.ndarray:
+    """Polynomial hashes of all prefixes of an array of 64-bit values.
+
+    The run from ``a`` to ``b`` has the hash ``(h[b] - h[a]) * inverse_power[a]``.
+    """
+    return np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * powers(len(values))[0][: len(values)])))
+
+
 def words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of the words of each text and where each text's words begin
     (and the last end). Words are runs of bytes other than ASCII white space, A-Z lower-cased."""
     n = len(data)
     if not n:
         return np.zeros(0, np.uint64), np.zeros(len(ends), np.int64)
-    if len(_power_table[0]) <= n:
-        size = max(1 << 21, 2 * n)
-        _power_table[:] = [_powers(_BASE, size), _powers(_UNBASE, size)]
     inside = ~_SPACE[data]
     edge = np.zeros(n + 1, bool)
     edge[ends] = True
     starts = np.flatnonzero(inside & (edge[:-1] | ~np.concatenate(([False], inside[:-1]))))
     stops = np.flatnonzero(inside & (edge[1:] | ~np.concatenate((inside[1:], [False])))) + 1
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE_HASH[data] * _power_table[0][:n])))
-    hashes = scramble((sums[stops] - sums[starts]) * _power_table[1][starts] + (stops - starts).astype(np.uint64) * GOLD)
+    sums = prefix_hashes(_BYTE_HASH[data])
+    hashes = scramble((sums[stops] - sums[starts]) * powers(n)[1][starts] + (stops - starts).astype(np.uint64) * GOLD)
     return hashes, np.searchsorted(starts, ends)
