@@ -148,6 +148,7 @@ def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
                 )
 
     found = docs.mapInArrow(find, "id long, place long, key long, whole long, again boolean")
+    found = through_parquet(found, "repeats-anchors")
     # Most anchors occur once in the corpus and end here.
     met = found.where("not again").groupBy("key").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"), F.min("id").alias("first"))
     met = met.where("n > 1").select("key", "first", (F.col("low") != F.col("high")).alias("differ"))
