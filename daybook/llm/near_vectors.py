@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.near_copies import chain
-from daybook.llm.vectors import as_lists, as_matrix, usable
+from daybook.llm.vectors import as_matrix, usable
 from daybook.operators.components import connected_components
 from daybook.session import through_parquet
 from daybook.sources.tables import read_table
@@ -31,6 +31,12 @@ def rotation(size: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(7).standard_normal((size, size)))[0]
 
 
+def unit(matrix: np.ndarray) -> np.ndarray:
+    """Every row brought to length one; scaled first, so that no square over- or underflows."""
+    scaled = matrix / np.abs(matrix).max(axis=1, keepdims=True, initial=0)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
 def shares(size: int, cosine: float) -> list[tuple[slice, float]]:
     """The blocks of coordinates with their shares of the squared distance."""
     budget = (2 - 2 * cosine) * (1 + 1e-9) + 1e-12
@@ -60,10 +66,8 @@ def near_vectors(
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, matrix in usable(batch, "vector"):
-                length = np.linalg.norm(matrix / np.maximum(np.abs(matrix).max(axis=1), 1e-300)[:, None], axis=1) * np.abs(matrix).max(axis=1)
-                rows, matrix, length = rows[length > 0], matrix[length > 0], length[length > 0]
-                unit = matrix / length[:, None]
-                turned = unit @ rotation(matrix.shape[1])
+                rows, matrix = rows[matrix.any(axis=1)], matrix[matrix.any(axis=1)]
+                turned = unit(matrix) @ rotation(matrix.shape[1])
                 for b, (part, share) in enumerate(shares(matrix.shape[1], cosine)):
                     reach, first = np.sqrt(share), turned[:, part.start]
                     home = np.floor(first / (2 * reach)).astype(np.int64)
@@ -74,26 +78,26 @@ def near_vectors(
                             names = batch.schema.names
                             kept = batch.select([n for n in names if n != "vector"]).take(pa.array(rows[take]))
                             yield pa.RecordBatch.from_arrays(
-                                [*kept.columns, as_lists(unit[take]), pa.array(np.full(len(take), b, np.int32)), pa.array(near[take]), pa.array(np.full(len(take), step == 0))],
-                                [*kept.schema.names, "unit", "part", "range", "home"],
+                                [*kept.columns, batch.column("vector").take(pa.array(rows[take])), pa.array(np.full(len(take), b, np.int32)), pa.array(near[take]), pa.array(np.full(len(take), step == 0))],
+                                [*kept.schema.names, "vector", "part", "range", "home"],
                             )
 
-    kind = dict(distinct.dtypes)["label"]
-    dealt = distinct.mapInArrow(deal, f"id long, label {kind}, copies long, unit array<double>, part int, range long, home boolean")
-    dealt = through_parquet(dealt.withColumn("size", F.size("unit")), "vector-ranges")
+    kind, held = dict(distinct.dtypes)["label"], dict(distinct.dtypes)["vector"]
+    dealt = distinct.mapInArrow(deal, f"id long, label {kind}, copies long, vector {held}, part int, range long, home boolean")
+    dealt = through_parquet(dealt.withColumn("size", F.size("vector")), "vector-ranges")
     place = ["label", "size", "part", "range"]
     parts = dealt.groupBy(*place).agg(F.ceil(F.count("*") / CHUNK_ROWS).cast("int").alias("parts"))
     dealt = dealt.join(parts, place).withColumn("own", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    asking = dealt.where("home").select("*", every.alias("other")).select(*place, F.col("own").alias("i"), F.col("other").alias("j"), "id", "unit", "copies")
-    asked = dealt.select("*", every.alias("other")).select(*place, F.col("other").alias("i"), F.col("own").alias("j"), "id", "unit", "copies")
+    asking = dealt.where("home").select("*", every.alias("other")).select(*place, F.col("own").alias("i"), F.col("other").alias("j"), "id", "vector", "copies")
+    asked = dealt.select("*", every.alias("other")).select(*place, F.col("other").alias("i"), F.col("own").alias("j"), "id", "vector", "copies")
 
     asked = asked.toDF(*asked.columns)  # columns of its own, to meet ``asking``
 
     def compare(a: pa.Table, b: pa.Table) -> pa.Table:
         found = {"id": [], "links": [], "other": []}
         if a.num_rows and b.num_rows:
-            x, y = as_matrix(a.column("unit")), as_matrix(b.column("unit"))
+            x, y = (unit(as_matrix(t.column("vector")).astype(np.float64)) for t in (a, b))
             ids, others = a.column("id").to_numpy(), b.column("id").to_numpy()
             turn, part = rotation(x.shape[1]), a.column("part")[0].as_py()
             tx, ty = x @ turn, y @ turn

@@ -74,6 +74,7 @@ class Vocabulary:
         self.keys, self.ids = keys[order], np.array(list(texts.values()))[order]
         if (self.keys[1:] == self.keys[:-1]).any():
             raise ValueError("two pieces share a hash")
+        self.known_pairs, self.known_apart = np.full(1 << 21, -1), np.zeros(1 << 21, bool)
         self.seen = np.zeros(1 << 20, bool)  # first bits that any key has
         self.seen[self.keys >> np.uint64(44)] = True
         lengths = np.zeros(self.size + 1, np.int64)
@@ -111,6 +112,20 @@ class Vocabulary:
         out[likely] = np.where(self.keys[at] == wanted, self.ids[at], self.size)
         return out
 
+    def apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """:meth:`stay_apart`, with the answers for common pairs kept."""
+        pair = a.astype(np.int64) * (self.size + 1) + b
+        slot = (pair.view(np.uint64) * GOLD >> np.uint64(43)).astype(np.int64)
+        new = np.flatnonzero(self.known_pairs[slot] != pair)
+        out = self.known_apart[slot]
+        if len(new):
+            out[new] = self.stay_apart(a[new], b[new])
+            self.known_pairs[slot[new]] = pair[new]
+            # Of pairs that share a slot one stays; its answer must be the one kept.
+            kept = new[self.known_pairs[slot[new]] == pair[new]]
+            self.known_apart[slot[kept]] = out[kept]
+        return out
+
     def stay_apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether merging leaves the border between neighbours ``a`` and ``b``.
 
@@ -162,7 +177,7 @@ class Vocabulary:
             score = np.where((piece < self.size) | (sizes == 1), before + self.scores[piece], -np.inf)
             if self.merges:
                 row, k = np.nonzero((score > -np.inf) & (sizes < end))
-                apart = self.stay_apart(last[row, end - sizes[k]], piece[row, k])
+                apart = self.apart(last[row, end - sizes[k]], piece[row, k])
                 score[row[~apart], k[~apart]] = -np.inf
             k = score.argmax(axis=1)
             best[:, end], last[:, end], came[:, end] = score[rows, k], piece[rows, k], end - sizes[k]
