@@ -70,6 +70,15 @@ def change_intervals(
     return changes.withColumn(to_col, F.coalesce(F.date_sub(next_later, 1), F.col(until_col)))
 
 
+def _last_of_day(changes: DataFrame, keys: Sequence[str], date_col: str, until_col: str) -> DataFrame:
+    """Of several change points of a key on one day, the last in sequence order: the
+    one in force from that day on."""
+    values = [c for c in changes.columns if c not in (*keys, date_col, until_col)]
+    w = Window.partitionBy(*keys).orderBy(*sequence_order(date_col, values))
+    later = changes.withColumn("__next", F.lead(date_col).over(w))
+    return later.where(F.col("__next").isNull() | (F.col("__next") != F.col(date_col))).drop("__next")
+
+
 def forward_fill_daily(
     changes: DataFrame, keys: Sequence[str], date_col: str, until_col: str
 ) -> DataFrame:
@@ -78,7 +87,7 @@ def forward_fill_daily(
     Days between observations take the vector in force; nothing is produced
     before a key's first or after its last observation.
     """
-    iv = change_intervals(changes, keys, date_col, until_col, "__to")
+    iv = change_intervals(_last_of_day(changes, keys, date_col, until_col), keys, date_col, until_col, "__to")
     days = F.explode(F.sequence(F.col(date_col), F.col("__to")))
     cols = [c for c in changes.columns if c not in (date_col, until_col)]
     return iv.select(days.alias(date_col), *cols)
@@ -86,7 +95,7 @@ def forward_fill_daily(
 
 def in_force_on(changes: DataFrame, keys: Sequence[str], date_col: str, until_col: str, day) -> DataFrame:
     """The change points in force on one day, without expanding histories."""
-    iv = change_intervals(changes, keys, date_col, until_col, "__to")
+    iv = change_intervals(_last_of_day(changes, keys, date_col, until_col), keys, date_col, until_col, "__to")
     d = F.lit(day)
     return iv.where((F.col(date_col) <= d) & (F.col("__to") >= d)).drop("__to", until_col)
 

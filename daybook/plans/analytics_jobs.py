@@ -183,7 +183,7 @@ def municipality_price_ranking(spark: SparkSession, base: str) -> DataFrame:
         per_station.groupBy("month", "municipality_id")
         .agg(F.count(F.lit(1)).alias("stations"), F.sum("n").alias("n"), F.sum("t").alias("t"))
         .where(F.col("stations") >= MIN_RANKED_STATIONS)
-        .withColumn("exact_avg", F.col("t") / F.col("n"))
+        .withColumn("exact_avg", F.col("t").cast("decimal(22,9)") / F.col("n").cast("decimal(10,0)"))
     )
     w = Window.partitionBy("month").orderBy(F.col("exact_avg").asc())
     return monthly.select(

@@ -195,11 +195,11 @@ CLOSED_AFTER_DAYS = 30
 
 def station_openings_closings(spark: SparkSession, base: str) -> DataFrame:
     """Stations that started, stopped and were active in each month."""
-    prices = inputs.prices(spark, base).where(F.col("station_id").isNotNull())
-    bounds = prices.agg(F.min("date"), F.max("date")).first()
-    if bounds[0] is None:
+    every = inputs.prices(spark, base)
+    first_day, latest = every.agg(F.min("date"), F.max("date")).first()
+    if first_day is None:
         return spark.createDataFrame([], "month date, opened bigint, closed bigint, active bigint")
-    first_day, latest = bounds
+    prices = every.where(F.col("station_id").isNotNull())
     months = month_spine(spark, dt.date(first_day.year, first_day.month, 1), latest, "month")
     span = prices.groupBy("station_id").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
     opened = span.groupBy(month_start("first_date").alias("month")).agg(F.count(F.lit(1)).alias("opened"))

@@ -175,7 +175,7 @@ def table_export(
     if columns:
         out = out.select(*columns)
     if single_file:
-        out = out.coalesce(1)
+        out = out.repartition(1)  # only the write runs in one task
     out.write.mode("overwrite").option("compression", "zstd").parquet(path)
 
 
