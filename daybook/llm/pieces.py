@@ -29,7 +29,7 @@ UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, USER, BYTE = 1, 2, 4, 6
 _BASE = np.uint64(0x2545F4914F6CDD1D)
 #: Distinct words a worker keeps with their pieces before it starts afresh.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 250_000
 #: Longer words are cut where no piece can span.
 LONG_WORD = 24
 
@@ -253,7 +253,7 @@ class Encoder:
             by_length.setdefault(len(w), []).append(w)
         found = []
         for length, group in by_length.items():
-            step = max(1, 200_000 // length)
+            step = max(1, 100_000 // length)
             found += [(group[i : i + step], *self.vocabulary.search(group[i : i + step])) for i in range(0, len(group), step)]
         if found:
             self._add([w for g in found for w in g[0]], np.concatenate([g[1] for g in found]), np.concatenate([g[2] for g in found]))
@@ -316,7 +316,7 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", into: str =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(model)
         for batch in batches:
-            for part in slices(batch, text, 4 << 20):
+            for part in slices(batch, text, 2 << 20):
                 texts = part.column(text)
                 ids, ends = coder.encode(texts.to_pylist())
                 column = pa.ListArray.from_arrays(
