@@ -31,6 +31,14 @@ def check_range(start: dt.date | str, end: dt.date | str) -> tuple[dt.date, dt.d
     return s, e
 
 
+def day_range(
+    start: dt.date | str | None = None, end: dt.date | str | None = None, today: dt.date | str | None = None
+) -> tuple[dt.date, dt.date]:
+    """The inclusive range of days to work on; a bound that is not given is today."""
+    now = dt.date.today() if today is None else today
+    return check_range(now if start is None else start, now if end is None else end)
+
+
 def day_spine(spark: SparkSession, start: dt.date | str, end: dt.date | str, name: str = "day") -> DataFrame:
     """One row per day of the inclusive range ``[start, end]``.
 

@@ -5,17 +5,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions import month_start
 from daybook.functions.dates import month_spine
+from daybook.functions.parse import WHITESPACE
 from daybook.operators import history as H
 from daybook.operators.dedup import ascending_nulls_last, first_row_per_key
 from daybook.operators.joins import bounded_broadcast
 from daybook.plans import inputs
 from daybook.plans.fuel import MEASURES, PRICES_COLUMNS, STATION_ATTRIBUTES, STATION_COLUMNS
-from daybook.plans.sql_common import CORE_WITH, MEASURE_LIST
+from daybook.plans.sql_common import CORE_WITH, MEASURE_LIST, WS
 from daybook.session import cut_lineage
 
 KEY = ["station_id"]
@@ -171,6 +172,47 @@ def station_attribute_versions(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+# Spanish weekday letters, Monday to Sunday.
+WEEKDAYS = "LMXJVSD"
+_TIME = "(([01][0-9]|2[0-3]):[0-5][0-9]|24:00)"
+_PART = f"[{WEEKDAYS}](-[{WEEKDAYS}])?:(24H|{_TIME}-{_TIME})"
+SCHEDULE_FORM = f"^{_PART}(;{_PART})*$"
+
+
+def opening_hours(schedule: str) -> Column:
+    """The distinct ``weekday, opens, closes`` of an opening-hours text such as
+    ``L-V: 06:00-22:00; S: 24H`` (weekday 1 is Monday; 24H is 00:00 to 24:00).
+
+    A range of days may run past Sunday. Case and white space do not matter. NULL
+    when the text is NULL, blank or not wholly of this form.
+    """
+    text = F.translate(F.translate(schedule, WHITESPACE, ""), "lmxjvsdh", "LMXJVSDH")
+
+    def hours(part: Column) -> Column:
+        days = F.substring_index(part, ":", 1)
+        first, last = (F.position(letter, F.lit(WEEKDAYS)) for letter in (F.left(part, F.lit(1)), F.right(days, F.lit(1))))
+        always = F.endswith(part, F.lit("24H"))
+        opens = F.when(always, "00:00").otherwise(F.substr(part, F.length(days) + 2, F.lit(5)))
+        closes = F.when(always, "24:00").otherwise(F.right(part, F.lit(5)))
+        return F.transform(
+            F.sequence(F.lit(0), F.pmod(last - first, F.lit(7))),
+            lambda n: F.struct(
+                (F.pmod(first - 1 + n, F.lit(7)) + 1).cast("int").alias("weekday"), opens.alias("opens"), closes.alias("closes")
+            ),
+        )
+
+    return F.when(text.rlike(SCHEDULE_FORM), F.array_distinct(F.flatten(F.transform(F.split(text, ";"), hours))))
+
+
+def station_timetable(spark: SparkSession, base: str) -> DataFrame:
+    """Each station's current opening hours per weekday; a station whose text cannot be
+    read has one row without hours."""
+    staged = inputs.staged_prices(spark, base).select("date", *STATION_COLUMNS)
+    tie = [c for c in STATION_COLUMNS if c != "station_id"]
+    latest = first_row_per_key(staged, ["station_id"], [F.col("date").desc(), *ascending_nulls_last(tie)])
+    return latest.select("station_id", F.explode_outer(opening_hours("schedule")).alias("h")).select("station_id", "h.*")
+
+
 def price_change_frequency(spark: SparkSession, base: str) -> DataFrame:
     """Days observed and price changes per station and month."""
     prices = inputs.prices(spark, base)
@@ -414,3 +456,12 @@ v AS (SELECT station_id, date, name, row_number() OVER (PARTITION BY station_id
 s AS (SELECT * FROM v WHERE rn = 1 OR NOT same),
 e AS (SELECT station_id, date, lag(name) OVER (PARTITION BY station_id ORDER BY date) AS previous_name, name, rn FROM s)
 SELECT station_id, date AS changed_on, previous_name, name FROM e WHERE rn > 1"""
+STATION_TIMETABLE_SQL = CORE_WITH + f""", latest AS (
+  SELECT station_id, translate(upper(regexp_replace(schedule, '[' || {WS} || ']', '', 'g')), ' ', '') AS t FROM (
+    SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY date DESC, {_TIE}) AS k FROM stg) WHERE k = 1),
+good AS (SELECT station_id, unnest(string_split(t, ';')) AS p FROM latest WHERE regexp_matches(t, '{SCHEDULE_FORM}')),
+parts AS (SELECT station_id, p, strpos('{WEEKDAYS}', p[1]) AS a, strpos('{WEEKDAYS}', split_part(p, ':', 1)[-1]) AS b FROM good)
+SELECT DISTINCT station_id, CAST(d AS INTEGER) AS weekday, CASE WHEN p LIKE '%24H' THEN '00:00' ELSE split_part(p, '-', -2)[-5:] END AS opens,
+  CASE WHEN p LIKE '%24H' THEN '24:00' ELSE p[-5:] END AS closes
+FROM parts, range(1, 8) AS days(d) WHERE (d - a + 7) % 7 <= (b - a + 7) % 7
+UNION ALL SELECT station_id, NULL, NULL, NULL FROM latest WHERE NOT coalesce(regexp_matches(t, '{SCHEDULE_FORM}'), false)"""

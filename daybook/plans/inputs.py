@@ -1,8 +1,11 @@
 """Lazy readers of the raw tables and the core tables derived from them.
 
-Every function takes the folder holding the landed tables and returns an
-unexecuted DataFrame; Catalyst prunes columns and pushes filters into the
-Parquet scans of whatever job consumes them.
+Every function takes a folder of tables and returns an unexecuted DataFrame;
+Catalyst prunes columns and pushes filters into the Parquet scans of whatever
+job consumes them. The folder holds landed tables or is a maintained warehouse:
+daily prices and stations are read from their stored tables (``prices`` and
+``stations``) where the folder has them, and built from raw rows where not. So
+every report runs on either.
 """
 
 from __future__ import annotations
@@ -11,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.operators.joins import bounded_broadcast
 from daybook.plans import marts, staging
-from daybook.plans.fuel import RAW_PRICES_SCHEMA
-from daybook.session import cut_lineage
-from daybook.sources.tables import read_table
+from daybook.plans.fuel import PRICES_COLUMNS, RAW_PRICES_SCHEMA, STATIONS_COLUMNS
+from daybook.session import cut_lineage, path_exists
+from daybook.sources.tables import raw_scan, read_table
+from daybook.sources.versions import has_version, read_version
 
 
 def raw_prices(spark: SparkSession, base: str) -> DataFrame:
@@ -37,7 +41,10 @@ def staged_municipalities(spark: SparkSession, base: str) -> DataFrame:
 
 
 def prices(spark: SparkSession, base: str) -> DataFrame:
-    """Daily prices over all raw rows (the full build, not written)."""
+    """Daily prices: the stored table, or the full build over all raw rows."""
+    stored = f"{base.rstrip('/')}/prices"
+    if path_exists(spark, stored):
+        return raw_scan(spark, stored).select(*PRICES_COLUMNS)
     return marts.daily_prices(staged_prices(spark, base))
 
 
@@ -51,7 +58,10 @@ def stations_from(spark: SparkSession, base: str, staged: DataFrame) -> DataFram
 
 
 def stations(spark: SparkSession, base: str) -> DataFrame:
-    """The station table over all raw rows (the full build, not written)."""
+    """Stations: the stored table, or the full build over all raw rows."""
+    stored = f"{base.rstrip('/')}/stations"
+    if has_version(spark, stored):
+        return read_version(spark, stored).select(*STATIONS_COLUMNS)
     return stations_from(spark, base, staged_prices(spark, base))
 
 

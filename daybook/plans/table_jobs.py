@@ -15,6 +15,7 @@ from daybook.plans.fuel import PRICES_COLUMNS, STATIONS_COLUMNS
 from daybook.plans.sql_common import CORE_WITH, core_with_where
 from daybook.session import run_folder
 from daybook.sources.tables import query_export, raw_scan, write_by_month
+from daybook.sources.versions import read_version, write_version
 
 # The stand-in targets are built from the raw rows before this day, as if
 # the tables had been last built then.
@@ -31,13 +32,19 @@ def refresh_price_months(spark: SparkSession, base: str, target: str, start, end
     return I.month_insert_overwrite(new, target, start, end)
 
 
-def prices_month_refresh(spark: SparkSession, base: str) -> DataFrame:
-    """Refresh June-December 2024 of a price table last built in mid-2024."""
+def refreshed_price_table(spark: SparkSession, base: str) -> str:
+    """Where a price table lies that was last built in mid-2024 and then refreshed for
+    June-December 2024."""
     target = run_folder(spark, "prices")
     early = inputs.raw_prices(spark, base).where(F.col("date") < F.lit(TARGET_BUILT_BEFORE))
     write_by_month(marts.daily_prices(inputs.staging.stage_prices(early)), target)
     refresh_price_months(spark, base, target, REFRESH_START, REFRESH_END)
-    return raw_scan(spark, target).select(*PRICES_COLUMNS)
+    return target
+
+
+def prices_month_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Refresh June-December 2024 of a price table last built in mid-2024."""
+    return raw_scan(spark, refreshed_price_table(spark, base)).select(*PRICES_COLUMNS)
 
 
 REPLACE_START = dt.date(2024, 6, 10)
@@ -61,17 +68,23 @@ UPSERT_START = dt.date(2024, 6, 1)
 UPSERT_END = dt.date(2024, 12, 31)
 
 
-def stations_window_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the stations seen in a month window into a station table built
-    from 2023 rows: matched stations take their in-window first-seen rows,
-    new stations are added, nothing is deleted."""
+def merged_station_table(spark: SparkSession, base: str) -> str:
+    """Where a station table lies that was built from 2023 rows and then took in the
+    stations seen in a later month window."""
     target = run_folder(spark, "stations")
     raw = inputs.raw_prices(spark, base)
     early = inputs.staging.stage_prices(raw.where(F.col("date") < F.lit(UPSERT_BUILT_BEFORE)))
-    inputs.stations_from(spark, base, early).write.mode("overwrite").parquet(target)
+    write_version(inputs.stations_from(spark, base, early), target)
     window = inputs.staging.stage_prices(I.month_window_filter(raw, "date", UPSERT_START, UPSERT_END))
     I.upsert_by_key(spark, inputs.stations_from(spark, base, window), target, ["station_id"])
-    return spark.read.parquet(target).select(*STATIONS_COLUMNS)
+    return target
+
+
+def stations_window_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the stations seen in a month window into a station table built
+    from 2023 rows: matched stations take their in-window first-seen rows,
+    new stations are added, nothing is deleted."""
+    return read_version(spark, merged_station_table(spark, base)).select(*STATIONS_COLUMNS)
 
 
 def register_views(spark: SparkSession, base: str) -> None:

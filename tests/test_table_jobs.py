@@ -7,6 +7,7 @@ from daybook.operators import incremental as I
 from daybook.plans import table_jobs as J
 from daybook.session import run_folder
 from daybook.sources.tables import raw_scan, write_by_month
+from daybook.sources.versions import read_version, write_version
 from tests.oracle import assert_same
 
 CASES = [
@@ -66,11 +67,11 @@ def test_range_replace_keeps_rows_outside_the_range(spark):
 
 def test_upsert_replaces_matched_keys_and_is_idempotent(spark):
     target = run_folder(spark, "t")
-    spark.createDataFrame([(1, "old"), (2, "keep")], "k int, name string").write.parquet(target)
+    write_version(spark.createDataFrame([(1, "old"), (2, "keep")], "k int, name string"), target)
     updates = spark.createDataFrame([(1, None), (3, "new")], "k int, name string")
     for _ in range(2):
         I.upsert_by_key(spark, updates, target, ["k"])
-        got = sorted(tuple(r) for r in spark.read.parquet(target).collect())
+        got = sorted(tuple(r) for r in read_version(spark, target).collect())
         assert got == [(1, None), (2, "keep"), (3, "new")]
 
 
@@ -130,3 +131,34 @@ def test_month_overwrite_and_range_replace_are_idempotent(spark):
         (dt.date(2025, 1, 1), 1, 1), (dt.date(2025, 1, 15), 1, 15), (dt.date(2025, 1, 28), 1, 28),
         (dt.date(2025, 2, 10), 9, 9), (dt.date(2025, 3, 3), 8, 8), (dt.date(2025, 3, 28), 3, 28),
     ])
+
+
+def _broken(rows):
+    """The same rows, but their computation fails on the one with k = 3."""
+    fail = F.raise_error(F.lit("made to fail")).cast("int")
+    return rows.withColumn("k", F.when(F.col("k") == 3, fail).otherwise(F.col("k")))
+
+
+def test_a_failed_upsert_leaves_the_table_whole(spark):
+    target = run_folder(spark, "t")
+    write_version(spark.createDataFrame([(1, "old"), (2, "keep")], "k int, name string"), target)
+    updates = spark.createDataFrame([(1, "new"), (3, "new")], "k int, name string")
+    read = lambda: sorted(tuple(r) for r in read_version(spark, target).collect())
+    with pytest.raises(Exception, match="made to fail"):
+        I.upsert_by_key(spark, _broken(updates), target, ["k"])
+    assert read() == [(1, "old"), (2, "keep")]
+    I.upsert_by_key(spark, updates, target, ["k"])
+    assert read() == [(1, "new"), (2, "keep"), (3, "new")]
+
+
+def test_a_failed_range_replace_leaves_the_table_whole(spark):
+    target = run_folder(spark, "t")
+    days = [dt.date(2025, 1, d) for d in range(1, 5)]
+    write_by_month(_table(spark, [(d, 1, 0) for d in days]), target)
+    new = _table(spark, [(days[1], 2, 9), (days[2], 3, 9)])
+    read = lambda: sorted(tuple(r) for r in raw_scan(spark, target).collect())
+    with pytest.raises(Exception, match="made to fail"):
+        I.time_range_replace(spark, _broken(new), target, days[1], days[2])
+    assert read() == [(d, 1, 0) for d in days]
+    I.time_range_replace(spark, new, target, days[1], days[2])
+    assert read() == [(days[0], 1, 0), (days[1], 2, 9), (days[2], 3, 9), (days[3], 1, 0)]
