@@ -30,17 +30,17 @@ SORTED_TOGETHER = 4096
 _BYTES = scramble(np.arange(1, 257, dtype=np.uint64) * GOLD)
 
 
-def pieces(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def pieces(batch: pa.RecordBatch, length: int, most: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Bytes of some texts, where each begins (and the last ends), their ids and how
-    far into its text each begins."""
-    for part in slices(batch, "text", 1 << 20):
+    far into its text each begins. Texts over ``most`` bytes come in several pieces, in order."""
+    for part in slices(batch, "text", min(most, 1 << 20)):
         data, ends = utf8(part.column("text"))
         ids = part.column("id").to_numpy()
-        if len(data) <= PIECE_BYTES:
+        if len(data) <= most:
             yield data, ends, ids, np.zeros(len(ids), np.int64)
             continue
-        for start in range(0, len(data), PIECE_BYTES):
-            piece = data[start : start + PIECE_BYTES + length - 1]
+        for start in range(0, len(data), most):
+            piece = data[start : start + most + length - 1]
             yield piece, np.array([0, len(piece)]), ids[:1], np.array([start])
 
 
@@ -131,16 +131,23 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, leng
 def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
     """``id, start, stop``: bytes covered by strings that start earlier, from texts
     given as ``id, text``; ranges may overlap."""
+    most = PIECE_BYTES
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(0, np.uint64)
         for batch in batches:
-            for data, ends, ids, offsets in pieces(batch, length):
+            for data, ends, ids, offsets in pieces(batch, length, most):
                 starts, counts, lead, key, whole = anchors(data, ends, length)
                 owner = np.searchsorted(ends, starts, "right") - 1
                 names = np.stack((owner.astype(np.uint64), whole), axis=1) if len(owner) else np.zeros((0, 2), np.uint64)
                 order = np.lexsort((starts, names[:, 1], names[:, 0]))
                 again = np.zeros(len(order), bool)
                 again[order[1:]] = (names[order[1:]] == names[order[:-1]]).all(axis=1)
+                if len(data) > most or offsets[0]:  # repeats of earlier pieces of the text count as well
+                    held = held if offsets[0] else held[:0]
+                    known = np.searchsorted(held, whole, "right") > np.searchsorted(held, whole)
+                    new = np.unique(whole[~known])
+                    again, held = again | known, np.insert(held, np.searchsorted(held, new), new)
                 place = (starts - ends[owner] + offsets[owner]) << 14 | counts << 7 | lead
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[owner]), pa.array(place), pa.array((key >> np.uint64(12)).astype(np.int64)), pa.array((whole >> np.uint64(12)).astype(np.int64)), pa.array(again)],

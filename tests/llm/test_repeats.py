@@ -54,6 +54,17 @@ def test_documents(spark, small_dir, folder):
     assert got == brute(rows)
 
 
+@pytest.mark.parametrize("piece", [4 << 20, 700])
+def test_passage_again_in_a_later_piece_of_its_text(spark, monkeypatch, piece):
+    monkeypatch.setattr(repeats, "PIECE_BYTES", piece)
+    random.seed(5)
+    letters = lambda n: "".join(random.choices("abcdefgh ", k=n))
+    passage = letters(1000)
+    rows = [(1, passage + letters(900) + passage), (2, letters(400)), (3, letters(50) + passage)]
+    got = {r.id: hashlib.sha256(r.kept).hexdigest() for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: kept for i, (*_, kept) in brute(rows).items()}
+
+
 def test_suffixes_are_sorted_within_groups():
     random.seed(1)
     data = np.frombuffer(bytes(random.choices(b"ab", k=900)), np.uint8)
