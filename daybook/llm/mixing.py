@@ -9,8 +9,11 @@ point every source is less than one block away from its exact share.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from heapq import heappop, heappush
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,45 +24,36 @@ from daybook.sources.tables import read_table
 CHUNK_ROWS = 4096
 
 
-def slot_plan(sources: DataFrame, slots: int = 1000) -> DataFrame:
-    """The repeating schedule for ``sources`` (``source``, ``weight``).
+def block_slots(weights: Sequence[float], blocks: Sequence[int]) -> list[np.ndarray]:
+    """The slots in which each source's ``blocks`` stand, for shares in proportion
+    to ``weights``.
 
-    Weights are rounded to whole blocks per round of at least ``slots`` slots
-    (largest remainder, at least one block each); a weight that is NULL or not positive
-    counts as the least share. Returns ``source, quota, slots, nth, slot``: the
-    slot in which the ``nth`` block (from 0) of a source in each round stands.
+    Releases and deadlines are exact whole numbers, so nothing drifts however long
+    the schedule is. Sources without a positive weight, and those with one so small
+    that their last block would stand beyond slot 2^50, take equal turns after all others.
     """
-    row = sources.select(
-        "source", F.when(F.col("weight") > 0, F.col("weight")).otherwise(0.0).cast("double").alias("weight")
-    ).agg(F.array_sort(F.collect_list(F.struct("source", "weight"))).alias("s"))
-    total = "aggregate(s, 0D, (t, x) -> t + x.weight)"
-    row = row.where("size(s) > 0").selectExpr("s", f"greatest({slots}, 2 * size(s)) as slots", f"{total} as total")
-    # One block for everybody, the rest by weight: whole parts first, then the largest remainders.
-    row = row.selectExpr(
-        "s", "slots", "transform(s, x -> if(total > 0, x.weight / total, 1D / size(s)) * (slots - size(s))) as exact"
-    ).selectExpr(
-        "s", "slots", "exact",
-        "slots - size(s) - aggregate(exact, 0L, (t, x) -> t + floor(x)) as missing",
-        "transform(array_sort(transform(exact, (x, i) -> struct(floor(x) - x as part, i as i))), x -> x.i) as by_part",
-    ).selectExpr(
-        "s", "slots",
-        "transform(exact, (x, i) -> int(1 + floor(x) + if(array_position(by_part, i) <= missing, 1, 0))) as quota",
-    )
-    # In slot t, source i has had done[i] blocks; its next is released at done * slots / quota.
-    plan = """aggregate(sequence(0, slots - 1),
-        named_struct('done', transform(quota, q -> 0), 'plan', cast(array() as array<struct<i:int,nth:int,slot:int>>)),
-        (so_far, t) -> transform(array(array_min(filter(
-                transform(quota, (q, i) -> named_struct(
-                    'deadline', ceil((so_far.done[i] + 1L) * slots / q), 'i', i,
-                    'release', floor(so_far.done[i] * bigint(slots) / q))),
-                x -> x.release <= t))),
-            next -> named_struct(
-                'done', transform(so_far.done, (d, i) -> if(i = next.i, d + 1, d)),
-                'plan', array_append(so_far.plan, named_struct('i', next.i, 'nth', so_far.done[next.i], 'slot', t))))[0],
-        so_far -> so_far.plan)"""
-    return row.selectExpr("s", "slots", "quota", f"explode({plan}) as p").selectExpr(
-        "s[p.i].source as source", "quota[p.i] as quota", "slots", "p.nth as nth", "p.slot as slot"
-    )
+    ratios = [max(w, 0.0).as_integer_ratio() for w in weights]
+    unit = max((d for _, d in ratios), default=1)
+    parts = [n * (unit // d) for n, d in ratios]
+    total = sum(parts)
+    timely = [p > 0 and n * total // p < 1 << 50 for p, n in zip(parts, blocks)]
+    slots, t = [np.zeros(n, np.int64) for n in blocks], 0
+    for group in (True, False):
+        share = {i: parts[i] if group else 1 for i, on in enumerate(timely) if on == group and blocks[i]}
+        total, begin = sum(share.values()), t
+        waiting, ready = [(begin, i, 0) for i in share], []
+        while waiting or ready:
+            if not ready:  # the places of sources that have run out stay free
+                t = max(t, waiting[0][0])
+            while waiting and waiting[0][0] <= t:
+                _, i, k = heappop(waiting)
+                heappush(ready, (-(-(k + 1) * total // share[i]), i, k))
+            _, i, k = heappop(ready)
+            slots[i][k] = t
+            t += 1
+            if k + 1 < blocks[i]:
+                heappush(waiting, (begin + (k + 1) * total // share[i], i, k + 1))
+    return slots
 
 
 def mix_sources(
@@ -69,7 +63,6 @@ def mix_sources(
     key: str = "doc_id",
     block_rows: int = 16,
     evenness: float = 0.5,
-    slots: int = 1000,
     into: str = "mix_position",
 ) -> DataFrame:
     """Add ``into``, a place in the interleaved corpus, to every row.
@@ -81,7 +74,8 @@ def mix_sources(
     so is the empty text; rows with equal keys take neighbouring places.
 
     A source may hold any share of the rows: rows are numbered within hashed
-    chunks of about 4,096 and the chunks' counts are added up.
+    chunks of about 4,096 and the chunks' counts are added up. Spark's driver
+    lays out the schedule, one number for every ``block_rows`` rows.
     """
     sized = docs.groupBy(F.col(source).alias("source")).agg(F.count("*").alias("rows"))
     if weights is None:
@@ -89,29 +83,27 @@ def mix_sources(
     else:
         given = F.from_json(F.lit(_as_json(weights)), "map<string,double>")
         target = F.when(F.col("source").isNotNull(), F.element_at(given, F.col("source")))
-    sized = through_parquet(sized.withColumn("weight", target), "mix-sources")
-    chunks = F.ceil(F.col("rows") / CHUNK_ROWS).alias("__mix_chunks")
-    spread = docs.join(F.broadcast(sized.select(F.col("source").alias("__mix_source"), chunks)), F.col(source).eqNullSafe(F.col("__mix_source")))
+    sized = sized.withColumn("weight", F.coalesce(target.cast("double"), F.lit(0.0))).orderBy("source").toArrow()
+    rows = sized.column("rows").to_numpy()
+    slots = block_slots(sized.column("weight").to_pylist(), (-(-rows // block_rows)).tolist())
+    numbers = pa.table({"__mix_source": sized.column("source"), "__mix_no": np.arange(len(rows)), "__mix_chunks": -(-rows // CHUNK_ROWS)})
+    spread = docs.join(F.broadcast(docs.sparkSession.createDataFrame(numbers)), F.col(source).eqNullSafe(F.col("__mix_source")))
     spread = spread.withColumn("__mix_chunk", F.pmod(F.xxhash64(key), F.col("__mix_chunks")))
-    counts = spread.groupBy("__mix_source", "__mix_chunk").agg(F.count("*").alias("n"))
-    before = Window.partitionBy("__mix_source").orderBy("__mix_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    first = counts.select(
-        F.col("__mix_source").alias("s"), F.col("__mix_chunk").alias("c"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("__mix_first")
-    )
-    within = Window.partitionBy("__mix_source", "__mix_chunk").orderBy(F.xxhash64(key, F.lit(1)), key)
+    counts = spread.groupBy("__mix_no", "__mix_chunk").agg(F.count("*").alias("n")).orderBy("__mix_no", "__mix_chunk").toArrow()
+    # Where each chunk begins within its source, and the slots of the blocks that it has a part in.
+    no, n = counts.column("__mix_no").to_numpy(), counts.column("n").to_numpy()
+    first = np.cumsum(n) - n - (np.cumsum(rows) - rows)[no]
+    held = [slots[i][a // block_rows : -(-b // block_rows)] for i, a, b in zip(no.tolist(), first.tolist(), (first + n).tolist())]
+    chunks = pa.table({
+        "__mix_no": no, "__mix_chunk": counts.column("__mix_chunk"), "__mix_first": first, "__mix_slots": pa.array(held, pa.list_(pa.int64())),
+    })
+    chunks = through_parquet(docs.sparkSession.createDataFrame(chunks), "mix-plan")
+    within = Window.partitionBy("__mix_no", "__mix_chunk").orderBy(F.xxhash64(key, F.lit(1)), key)
     numbered = spread.withColumn("__mix_row", F.row_number().over(within) - 1)
-    numbered = numbered.join(
-        first, F.col("__mix_source").eqNullSafe(F.col("s")) & (F.col("__mix_chunk") == F.col("c"))
-    ).withColumn("__mix_row", F.col("__mix_row") + F.col("__mix_first"))
-    plan = through_parquet(slot_plan(sized, slots), "mix-plan")
-    quota = plan.where("nth = 0").select(F.col("source").alias("q_source"), F.col("quota").alias("__mix_quota"), F.col("slots").alias("__mix_slots"))
-    places = plan.select(F.col("source").alias("p_source"), "nth", F.col("slot").alias("__mix_slot"))
-    block = F.floor(F.col("__mix_row") / block_rows)
-    placed = numbered.join(F.broadcast(quota), F.col("__mix_source").eqNullSafe(F.col("q_source")))
-    placed = placed.withColumn("__mix_nth", F.pmod(block, F.col("__mix_quota")).cast("int"))
-    placed = placed.join(F.broadcast(places), F.col("__mix_source").eqNullSafe(F.col("p_source")) & (F.col("__mix_nth") == F.col("nth")))
-    slot = F.floor(block / F.col("__mix_quota")) * F.col("__mix_slots") + F.col("__mix_slot")
-    position = (slot * block_rows + F.pmod(F.col("__mix_row"), F.lit(block_rows))).cast("long").alias(into)
+    placed = numbered.join(chunks, ["__mix_no", "__mix_chunk"])
+    row = F.col("__mix_row") + F.col("__mix_first")
+    block = F.floor(row / block_rows) - F.floor(F.col("__mix_first") / block_rows)
+    position = (F.get("__mix_slots", block.cast("int")) * block_rows + F.pmod(row, F.lit(block_rows))).cast("long").alias(into)
     return placed.select(*(docs[c] for c in docs.columns if c != into), position)
 
 
