@@ -4,12 +4,14 @@ A gated recurrent network reads a text word by word and predicts the class of
 the next word; the word itself follows from its share of the class in the whole
 training corpus. The network's state is carried from window to window, so a
 score is the probability of the complete text. It is trained by truncated
-backpropagation on a bounded sample; word counts cover all training texts.
+backpropagation: first on a few texts, then on all training texts, where every
+task trains a copy on its own and the copies' parameters are averaged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import deepcopy
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,8 +27,10 @@ from daybook.sources.tables import read_table
 HIDDEN, CLASSES, OWN_INPUTS = 24, 48, 1500
 #: Words that make up at least this share of all tokens go to every task: 500,000 at most.
 FREQUENT = 2e-6
-#: Texts that the network is trained on, at most.
-SAMPLE_TEXTS = 600
+#: Texts that the network is trained on before it reads all of them, at most.
+FIRST_TEXTS = 600
+#: Passes over all training texts, and the lanes that a task trains side by side.
+PASSES, TRAINED_LANES = 1, 128
 LANES, WINDOW = 2048, 32
 
 
@@ -65,19 +69,21 @@ class WordNetwork:
         raw -= raw.max(axis=-1, keepdims=True)
         return raw - np.log(np.exp(raw).sum(axis=-1, keepdims=True))
 
-    def train(self, inputs: np.ndarray, targets: np.ndarray, passes: int = 4, window: int = 24) -> None:
-        """Truncated backpropagation over lanes of running text (steps x lanes)."""
-        adam, p = Adam(self.params, 0.01), self.params
+    def train(self, inputs: np.ndarray, targets: np.ndarray, passes: int = 4, window: int = 24, adam: Adam | None = None) -> None:
+        """Truncated backpropagation over lanes of running text (steps x lanes). A
+        given ``adam`` keeps its rate; otherwise the rate falls from pass to pass."""
+        falling, adam, p = adam is None, adam or Adam(self.params, 0.01), self.params
         for n in range(passes):
-            adam.rate = 0.01 / (1 + n)
+            if falling:
+                adam.rate = 0.01 / (1 + n)
             state = np.zeros((inputs.shape[1], HIDDEN), np.float32)
-            for start in range(0, len(inputs) - 1, window):
+            for start in range(0, len(inputs), window):
                 x, y, keep = inputs[start : start + window], targets[start : start + window], []
                 states = self.advance(x, state, keep)
                 error = np.exp(self.log_classes(states))
                 np.put_along_axis(error, y[..., None], np.take_along_axis(error, y[..., None], -1) - 1, -1)
                 error /= y.size
-                grads = {"v": np.einsum("tbh,tbc->hc", states, error), "d": error.sum(axis=(0, 1)), "u": np.zeros_like(p["u"])}
+                grads = {"v": states.reshape(-1, HIDDEN).T @ error.reshape(y.size, -1), "d": error.sum(axis=(0, 1)), "u": np.zeros_like(p["u"])}
                 back, change = error @ p["v"].T, np.empty((*x.shape, 3 * HIDDEN), np.float32)
                 later = np.zeros_like(state)
                 for t in range(len(x) - 1, -1, -1):
@@ -90,7 +96,9 @@ class WordNetwork:
                     grads["u"] += before.T @ du
                     later = later * (1 - z) + du @ p["u"].T
                 grads["x"] = np.zeros_like(p["x"])
-                np.add.at(grads["x"], x.reshape(-1), change.reshape(-1, 3 * HIDDEN))
+                order = np.argsort(x, axis=None, kind="stable")
+                met, first = np.unique(x.reshape(-1)[order], return_index=True)
+                grads["x"][met] = np.add.reduceat(change.reshape(-1, 3 * HIDDEN)[order], first)
                 adam.update(grads)
                 state = states[-1]
 
@@ -174,8 +182,8 @@ def count_words(docs: DataFrame, text: str) -> DataFrame:
 
 
 def learn_words(train: DataFrame, counts: DataFrame, total: int, distinct: int, text: str, key: str) -> WordModel:
-    """Choose classes from the corpus counts and train the network on at most
-    ``SAMPLE_TEXTS`` whole texts, chosen by a hash of ``key``."""
+    """Choose classes from the corpus counts and train the network: on at most
+    ``FIRST_TEXTS`` whole texts, chosen by a hash of ``key``, then on all."""
     frequent = counts.where(F.col("n") >= max(total * FREQUENT, 2)).toArrow()
     hashes, times = frequent.column("word").to_numpy().view(np.uint64), frequent.column("n").to_numpy()
     order = np.lexsort((hashes, -times))
@@ -193,16 +201,56 @@ def learn_words(train: DataFrame, counts: DataFrame, total: int, distinct: int,
     inputs = np.where(place < OWN_INPUTS, place, OWN_INPUTS + classes)
     by_key = np.argsort(hashes)
     model = WordModel(hashes[by_key], by_key + 2, np.concatenate(([texts, 0], times)), classes, inputs, in_class, WordNetwork(OWN_INPUTS + CLASSES, CLASSES))
-    sample = train.orderBy(F.xxhash64(key), key).limit(SAMPLE_TEXTS).select(text).toArrow().column(text).combine_chunks()
+    sample = train.orderBy(F.xxhash64(key), key).limit(FIRST_TEXTS).select(text).toArrow().column(text).combine_chunks()
     numbers, _, _ = texts_as_numbers(model, sample)
     lanes = 64
     steps = len(numbers) // lanes
     if steps > 1:
         running = numbers[: steps * lanes].reshape(lanes, steps).T
         model.network.train(inputs[running[:-1]], classes[running[1:]])
+    for n in range(PASSES):
+        train_on_all(model, train, text, 0.003 / (1 + n))
     return model
 
 
+def train_on_all(model: WordModel, train: DataFrame, text: str, rate: float) -> None:
+    """One pass over all texts: each task trains its own copy of the network on
+    every word it reads; the new parameters are the copies' mean, by words read."""
+    sent = train.sparkSession.sparkContext.broadcast(model)
+    shapes = {k: v.shape for k, v in model.network.params.items()}
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, read = deepcopy(sent.value), 0
+        adam = Adam(own.network.params, rate)
+        for batch in batches:
+            for part in slices(batch, text, 1 << 20):
+                numbers, _, _ = texts_as_numbers(own, part.column(text))
+                read += len(numbers)
+                # Each word follows the one before it; the last lane is filled up from the beginning.
+                size = (TRAINED_LANES, -(-len(numbers) // TRAINED_LANES))
+                before = np.resize(np.concatenate(([0], numbers[:-1])), size).T
+                own.network.train(own.inputs[before], own.classes[np.resize(numbers, size).T], passes=1, adam=adam)
+        if read:
+            whole = np.concatenate([own.network.params[k].reshape(-1) for k in shapes])
+            yield pa.RecordBatch.from_arrays([pa.array([read]), pa.array([whole.tobytes()])], ["words", "params"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read, whole = 0, np.zeros(sum(map(np.prod, shapes.values())))
+        for batch in batches:
+            for n, params in zip(batch.column("words").to_pylist(), batch.column("params")):
+                read, whole = read + n, whole + n * np.frombuffer(params.as_buffer(), np.float32)
+        if read:
+            yield pa.RecordBatch.from_arrays([pa.array([read]), pa.array([(whole / read).astype(np.float32).tobytes()])], ["words", "params"])
+
+    copies = through_parquet(train.select(text).mapInArrow(learn, "words long, params binary"), "word-networks")
+    sums = list(add(copies.mapInArrow(add, "words long, params binary").toArrow().to_batches()))
+    if sums:
+        whole = np.frombuffer(sums[0].column("params")[0].as_py(), np.float32)
+        for k, part in zip(shapes, np.split(whole, np.cumsum([np.prod(s) for s in shapes.values()])[:-1])):
+            model.network.params[k] = part.reshape(shapes[k]).copy()
+    sent.unpersist()
+
+
 def fluency(docs: DataFrame, training: Column, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``id, n_tokens, n_known, train_tokens, base_score, score`` for every row.
 

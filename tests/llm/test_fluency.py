@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from daybook.llm import fluency as module
 from daybook.llm.fluency import WordNetwork, document_fluency, fluency
 
 
@@ -42,6 +43,15 @@ def test_gradients_lower_the_loss_and_order_matters(spark):
     assert before > 1.5 and loss() < 0.1
 
 
+def test_word_order_is_learned_from_all_texts(spark, monkeypatch):
+    monkeypatch.setattr(module, "FIRST_TEXTS", 2)
+    monkeypatch.setattr(module, "TRAINED_LANES", 8)  # many steps on little text
+    texts = ["a b c d e f g h " * 40] * 2002 + ["a b c d e f g h " * 10, "h c a f d b g e " * 10]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.id: r.score for r in fluency(docs, F.col("doc_id") < 2002).collect()}
+    assert got[2002] > 0.5 * got[2003]
+
+
 def test_odd_tables(spark):
     rows = [(1, None), (2, ""), (3, "a b a"), (4, "word " * 50000), (5, "a b a")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("learn", F.lit("x"))
