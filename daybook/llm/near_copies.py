@@ -36,7 +36,7 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     hashes, starts = words(*utf8(texts))
     runs = np.zeros(max(len(hashes) - size + 1, 0), np.uint64)
     for k in range(size):
-        runs = runs * GOLD + hashes[k : len(hashes) - size + 1 + k]
+        runs = runs * GOLD + hashes[k : k + len(runs)]
     runs = scramble(runs)
     for a, b in zip(starts.tolist(), starts[1:].tolist()):
         if b - a >= size:

@@ -57,6 +57,11 @@ def test_chains_copies_and_odd_rows(spark, monkeypatch):
     assert near_copies(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("text", ["a", "a b c", "a b c d"])
+def test_short_text_alone_in_its_table(spark, text):
+    check(spark.createDataFrame([(7, text)], "doc_id long, text string"), [(7, text)], 5)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_documents_as_all_pairs(spark, small_dir, folder):
     base = small_dir.replace("sf0.001", folder)
