@@ -33,7 +33,7 @@ SAMPLE_PAGES = 250
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements whose content is never text of the page.
-SILENT = frozenset("head script style template noscript textarea select option button svg math iframe object canvas audio video".split())
+SILENT = frozenset("title script style template noscript textarea select option button svg math iframe object canvas audio video".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
@@ -43,6 +43,8 @@ SIBLINGS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "option": {"option"},
 }
 LISTS = frozenset("ul ol dl table".split())
+#: What can stand in a page's head; anything else ends it, since its end tag may be left out.
+HEAD = frozenset("title base link meta style script noscript template basefont bgsound".split())
 
 #: Names in markup that mark the article, and those that mark everything else.
 ARTICLE = frozenset("article main articlebody post entry story content body-text post-content entry-content article-body".split())
@@ -60,7 +62,7 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     path: list[tuple[str, tuple[str, ...]]] = []
     opened: Counter[str] = Counter()
     parts: list[str] = []
-    linked, at, silent = 0, 0, ""
+    linked, at, silent, in_head = 0, 0, "", False
 
     def close(tag: str) -> None:
         """End the innermost open ``tag`` and all that is open in it."""
@@ -95,10 +97,15 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
             continue
         tag, closes = match[2].lower(), bool(match[1])
         if silent:
-            if closes and tag == silent or silent == "head" and tag == "body":
+            outside = in_head and tag in ("head", "body")  # ends what the head left open
+            if closes and tag == silent or outside:
                 silent = ""
-            if tag != "body":
+            if not outside:
                 continue
+        in_head = tag == "head" and not closes or in_head and tag in HEAD
+        if tag == "head":
+            yield from block()
+            continue
         if tag in VOID:
             if tag == "br":
                 parts.append(" ")
@@ -112,7 +119,8 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
                 silent = tag
                 if tag in ("script", "style", "textarea"):  # markup inside is no markup
                     end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
-                    at, silent = (end.end() if end else len(page)), ""
+                    if end or not in_head:
+                        at, silent = (end.end() if end else len(page)), ""
             continue
         if tag not in INLINE:
             yield from block()

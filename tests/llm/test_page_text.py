@@ -31,6 +31,15 @@ def test_blocks_of_broken_markup():
     assert list(text_blocks("")) == [] and list(text_blocks("<")) == [((), "<", 0)]
 
 
+def test_head_ends_without_its_end_tag():
+    found = lambda page: [(names, text) for names, text, _ in text_blocks(page)]
+    article = [(("article", "p"), "One"), ((), "Two")]
+    meta = "<title>A <b> title</title><meta charset=utf-8><script>'<p>no</p>'</script><noscript><p>no</p></noscript>"
+    for head in (f"<head>{meta}", f"<head>{meta}</head>", "<head><title>open</head>", "<head><script>open</head>", meta):
+        assert found(f"{head}<article><p>One</p></article>Two") == article
+    assert found(f"<html><head>{meta}Text<body>More") == [(("html",), "Text"), (("html", "body"), "More")]
+
+
 def test_other_templates_and_odd_rows(spark, small_dir):
     model = learn_pages(spark.read.parquet(f"{small_dir}/pages.parquet"))
     story = "The river rose in the night and the town was cut off from the road, they said. " * 4
