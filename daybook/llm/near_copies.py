@@ -198,9 +198,16 @@ def near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", shingl
 
 def without_near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Keep one document, that with the least id, of each group of near copies on
-    five-word shingles. Rows and columns are otherwise unchanged."""
-    found = near_copies(docs, text, key).where("id = component_id").select(F.col("id").alias("__kept"))
-    return docs.join(found, F.col(key) == F.col("__kept"), "left_semi")
+    five-word shingles. Rows and columns are otherwise unchanged.
+
+    Rows are told apart by numbers of their own, so ids may be repeated or NULL;
+    a NULL id counts as greater than all others.
+    """
+    rows = through_parquet(docs.withColumn("__row", F.monotonically_increasing_id()), "near-copy-rows")
+    found = near_copies(rows, text, "__row").select(F.col("id").alias("__row"), "component_id")
+    order = F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), F.col("__row").alias("row"))
+    first = found.join(rows.select("__row", order.alias("order")), "__row").groupBy("component_id").agg(F.min("order").alias("first"))
+    return rows.join(first.select(F.col("first.row").alias("__row")), "__row", "left_semi").select(*docs.columns)
 
 
 def document_near_copies(spark: SparkSession, base: str) -> DataFrame:

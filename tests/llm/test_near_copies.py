@@ -57,6 +57,13 @@ def test_chains_copies_and_odd_rows(spark, monkeypatch):
     assert near_copies(frame.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rows = [(None, "a text like no other here"), (None, "one two three four five six"), (9, "one two three four five six"), (9, "one two three four five six")]
+    rows += [(4, "seen under an id used twice"), (4, "and another text under that id"), (None, None)]
+    kept = without_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[2], *rows[4:]], key=str)
+
+
 @pytest.mark.parametrize("text", ["a", "a b c", "a b c d"])
 def test_short_text_alone_in_its_table(spark, text):
     check(spark.createDataFrame([(7, text)], "doc_id long, text string"), [(7, text)], 5)
