@@ -11,7 +11,6 @@ merges themselves.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -21,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.llm.texts import GOLD, scramble, slices
+from daybook.llm.texts import GOLD, powers, prefix_hashes, scramble, slices, utf8
 from daybook.sources.tables import read_table
 
 SPACE = "▁"
@@ -229,7 +228,12 @@ def gather(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.nda
 
 
 class Encoder:
-    """Encodes many texts, searching each distinct word once."""
+    """Encodes many texts, searching each distinct word once.
+
+    A word is a run of spaces and what follows it up to the next space. Words are
+    known by the hashes of their bytes, kept sorted with the ids of their pieces, so
+    a text is looked up whole and only words not met before become Python strings.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
@@ -238,46 +242,62 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers: dict[str, int] = {}
-        self.ids, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        self.keys = np.zeros(0, np.uint64)
+        self.starts, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.ids = np.zeros(0, np.int32)
 
-    def _add(self, words: list[str], ids: np.ndarray, counts: np.ndarray) -> None:
-        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
-        self.ids, self.counts = np.concatenate((self.ids, ids)), np.concatenate((self.counts, counts))
-
-    def _learn(self, words: set[str]) -> None:
-        long = {w: self.vocabulary.cut(w) for w in words if len(w) > LONG_WORD}
-        words = words.difference(long).union(*long.values()).difference(self.numbers)
+    def _search(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces of these words: all ids in one array, and how many each word has."""
+        parts = [self.vocabulary.cut(w) if len(w) > LONG_WORD else (w,) for w in words]
         by_length: dict[int, list[str]] = {}
-        for w in sorted(words):
-            by_length.setdefault(len(w), []).append(w)
-        found = []
+        for part in sorted(set(chain.from_iterable(parts))):
+            by_length.setdefault(len(part), []).append(part)
+        found, order = [], []
         for length, group in by_length.items():
             step = max(1, 100_000 // length)
-            found += [(group[i : i + step], *self.vocabulary.search(group[i : i + step])) for i in range(0, len(group), step)]
-        if found:
-            self._add([w for g in found for w in g[0]], np.concatenate([g[1] for g in found]), np.concatenate([g[2] for g in found]))
-        long = {w: parts for w, parts in long.items() if w not in self.numbers}
-        if long:
-            starts = np.cumsum(self.counts) - self.counts
-            at = np.array([self.numbers[p] for parts in long.values() for p in parts])
-            owner = np.repeat(np.arange(len(long)), [len(parts) for parts in long.values()])
-            ids = gather(self.ids, starts[at], self.counts[at])
-            self._add(list(long), ids, np.bincount(owner, self.counts[at], len(long)).astype(np.int64))
-
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+            found += [self.vocabulary.search(group[i : i + step]) for i in range(0, len(group), step)]
+            order += group
+        number = dict(zip(order, range(len(order))))
+        ids, counts = (np.concatenate(x) for x in zip(*found))
+        at = np.fromiter((number[part] for cut in parts for part in cut), np.int64)
+        owner = np.repeat(np.arange(len(words)), [len(cut) for cut in parts])
+        return gather(ids, (np.cumsum(counts) - counts)[at], counts[at]), np.bincount(owner, counts[at], len(words)).astype(np.int32)
+
+    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
+        """Keep the pieces of new words; ``keys`` are their sorted hashes."""
+        ids, counts = self._search(words)
+        at = np.searchsorted(self.keys, keys)
+        self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(counts, dtype=np.int64) - counts)
+        self.counts, self.keys = np.insert(self.counts, at, counts), np.insert(self.keys, at, keys)
+        self.ids = np.concatenate((self.ids, ids))
+
+    def encode(self, texts: pa.Array | list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text's ids begin (and the last end)."""
-        prefix = " " if self.vocabulary.has_prefix else ""
-        cut = [re.findall(" +[^ ]*|[^ ]+", prefix + t) if t else [] for t in texts]
-        if len(self.numbers) > KEPT_WORDS:
+        column = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        if self.vocabulary.has_prefix:
+            column = pc.if_else(pc.greater(pc.binary_length(column), 0), pc.binary_join_element_wise(" ", column, ""), column)
+        data, ends = utf8(column)
+        if not len(data):
+            return np.zeros(0, np.int32), np.zeros(len(ends), np.int64)
+        begins = data == 32
+        begins[1:] &= data[:-1] != 32
+        begins[ends[:-1][np.diff(ends) > 0]] = True
+        starts = np.flatnonzero(begins)
+        stops = np.append(starts[1:], len(data))
+        sums = prefix_hashes(scramble((data + np.uint64(1)) * GOLD))
+        hashes = scramble((sums[stops] - sums[starts]) * powers(len(data))[1][starts] + (stops - starts).astype(np.uint64) * GOLD)
+        keys, first, word = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.keys) > KEPT_WORDS or len(self.ids) > 8 * KEPT_WORDS:
             self._forget()
-        new = set().union(*cut).difference(self.numbers)
-        if new:
-            self._learn(new)
-        at = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(cut)), np.int64)
-        taken = self.counts[at]
-        flat = gather(self.ids, (np.cumsum(self.counts) - self.counts)[at], taken)
-        return flat, np.concatenate(([0], np.cumsum(taken)))[np.cumsum([0, *map(len, cut)])]
+        at = np.searchsorted(self.keys, keys)
+        new = np.flatnonzero(np.append(self.keys, np.uint64(0))[at] != keys) if len(self.keys) else np.arange(len(keys))
+        if len(new):
+            whole = data.tobytes()
+            self._learn(keys[new], [whole[starts[i] : stops[i]].decode() for i in first[new]])
+            at = np.searchsorted(self.keys, keys)
+        at = at[word]
+        taken = self.counts[at].astype(np.int64)
+        return gather(self.ids, self.starts[at], taken), np.concatenate(([0], np.cumsum(taken)))[np.searchsorted(starts, ends)]
 
     def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
         """The texts that these ids stand for; ``ends`` as given by :meth:`encode`."""
@@ -316,9 +336,9 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", into: str =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(model)
         for batch in batches:
-            for part in slices(batch, text, 2 << 20):
+            for part in slices(batch, text, 1 << 19):
                 texts = part.column(text)
-                ids, ends = coder.encode(texts.to_pylist())
+                ids, ends = coder.encode(texts)
                 column = pa.ListArray.from_arrays(
                     pa.array(ends.astype(np.int32), mask=np.append(np.asarray(texts.is_null()), False)), pa.array(ids)
                 )
