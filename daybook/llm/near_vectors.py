@@ -22,8 +22,10 @@ from daybook.session import through_parquet
 from daybook.sources.tables import read_table
 
 BLOCK_SIZE = 8
-#: Vectors on each side of one comparison.
-CHUNK_ROWS = 2048
+#: Numbers in the vectors on each side of one task's comparison (8 MB of them)...
+CHUNK_NUMBERS = 1 << 20
+#: ...and vectors on each side of one step of it.
+TILE_ROWS = 2048
 
 
 def rotation(size: int) -> np.ndarray:
@@ -44,6 +46,12 @@ def shares(size: int, cosine: float) -> list[tuple[slice, float]]:
     return [(b, budget * (b.stop - b.start) / size) for b in blocks]
 
 
+def within(x: np.ndarray, y: np.ndarray, block: slice, share: float) -> np.ndarray:
+    """Which rows of ``x`` and ``y`` are within a block's share of the squared distance."""
+    x, y = x[:, block], y[:, block]
+    return (x**2).sum(axis=1)[:, None] + (y**2).sum(axis=1) - 2 * x @ y.T <= share
+
+
 def near_vectors(
     vectors: DataFrame, cosine: float = 0.93, key: str = "vec_id", vector: str = "embedding", label: str = "label"
 ) -> DataFrame:
@@ -55,7 +63,8 @@ def near_vectors(
     numbers link with nothing, nor do vectors of different length. Equal vectors
     are joined first and counted by their number. The others are dealt to ranges
     of each block's first coordinate; ranges with many vectors are compared in
-    parts of 2,048 by 2,048, which return counts and as few links as connect them.
+    parts of bounded size, which return counts and as few links as connect them.
+    Ids must be unique and not NULL.
     """
     source = vectors.select(F.col(key).cast("long").alias("id"), F.col(label).alias("label"), F.col(vector).alias("vector"))
     whole = source.select("id", "label", F.xxhash64("vector").alias("h1"), F.hash("vector").alias("h2"), "vector").where("label is not null")
@@ -86,7 +95,7 @@ def near_vectors(
     dealt = distinct.mapInArrow(deal, f"id long, label {kind}, copies long, vector {held}, part int, range long, home boolean")
     dealt = through_parquet(dealt.withColumn("size", F.size("vector")), "vector-ranges")
     place = ["label", "size", "part", "range"]
-    parts = dealt.groupBy(*place).agg(F.ceil(F.count("*") / CHUNK_ROWS).cast("int").alias("parts"))
+    parts = dealt.groupBy(*place).agg(F.ceil(F.count("*") * F.col("size") / CHUNK_NUMBERS).cast("int").alias("parts"))
     dealt = dealt.join(parts, place).withColumn("own", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     asking = dealt.where("home").select("*", every.alias("other")).select(*place, F.col("own").alias("i"), F.col("other").alias("j"), "id", "vector", "copies")
@@ -99,19 +108,29 @@ def near_vectors(
         if a.num_rows and b.num_rows:
             x, y = (unit(as_matrix(t.column("vector")).astype(np.float64)) for t in (a, b))
             ids, others = a.column("id").to_numpy(), b.column("id").to_numpy()
+            copies, counts = b.column("copies").to_numpy(), np.zeros(len(ids), np.int64)
             turn, part = rotation(x.shape[1]), a.column("part")[0].as_py()
-            tx, ty = x @ turn, y @ turn
-            new = np.ones((len(x), len(y)), bool)
-            for b_, (at, share) in enumerate(shares(x.shape[1], cosine)[: part + 1]):
-                apart = (tx[:, at] ** 2).sum(axis=1)[:, None] + (ty[:, at] ** 2).sum(axis=1) - 2 * tx[:, at] @ ty[:, at].T
-                new &= (apart <= share) == (b_ == part)  # a pair counts in the first block that finds it
-            linked = new & (x @ y.T >= cosine) & (ids[:, None] != others)
-            counts = linked @ b.column("copies").to_numpy()
+            tx, ty, blocks = x @ turn, y @ turn, shares(x.shape[1], cosine)[: part + 1]
+            for i in range(0, len(ids), TILE_ROWS):
+                for j in range(0, len(others), TILE_ROWS):
+                    rows, columns = np.arange(i, min(i + TILE_ROWS, len(ids))), np.arange(j, min(j + TILE_ROWS, len(others)))
+                    close = within(tx[rows], ty[columns], *blocks[part])
+                    rows, columns = rows[close.any(axis=1)], columns[close.any(axis=0)]
+                    near = (x[rows] @ y[columns].T >= cosine) & (ids[rows, None] != others[columns])
+                    r, c = near.any(axis=1), near.any(axis=0)
+                    if not r.any():
+                        continue
+                    linked, rows, columns = near[r][:, c], rows[r], columns[c]
+                    for k, block in enumerate(blocks):  # a pair counts in the first block that finds it
+                        linked &= within(tx[rows], ty[columns], *block) == (k == part)
+                    counts[rows] += linked @ copies[columns]
+                    links = chain(linked, ids[rows], others[columns])
+                    found["id"] += [p[0] for p in links]
+                    found["other"] += [p[1] for p in links]
             rows = np.flatnonzero(counts)
-            links = chain(linked, ids, others)
-            found["id"] = [*ids[rows].tolist(), *(p[0] for p in links)]
-            found["links"] = [*counts[rows].tolist(), *([0] * len(links))]
-            found["other"] = [*([None] * len(rows)), *(p[1] for p in links)]
+            found["links"] = [*([0] * len(found["id"])), *counts[rows].tolist()]
+            found["id"] += ids[rows].tolist()
+            found["other"] += [None] * len(rows)
         return pa.table({n: pa.array(c, pa.int64()) for n, c in found.items()})
 
     keys = [*place, "i", "j"]

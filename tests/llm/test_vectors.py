@@ -39,11 +39,19 @@ def test_search_equals_full_comparison(spark, monkeypatch):
     assert highest_products(frame.limit(0), frame).count() == 0
 
 
-@pytest.mark.parametrize("source", ["made", "odd"])
+def crowded_rows():
+    """One label whose vectors all lie around one direction, so that they share a range of every block."""
+    random = np.random.default_rng(9)
+    center = random.standard_normal(12)
+    return [(i, (center + random.normal(0, 0.3, 12)).tolist(), 4) for i in range(350)]
+
+
+@pytest.mark.parametrize("source", ["made", "crowded", "odd"])
 def test_links_equal_full_comparison(spark, small_dir, monkeypatch, source):
-    monkeypatch.setattr(near_module, "CHUNK_ROWS", 64)
-    if source == "made":
-        rows = odd_rows()
+    monkeypatch.setattr(near_module, "CHUNK_NUMBERS", 64 * 12)
+    monkeypatch.setattr(near_module, "TILE_ROWS", 24)
+    if source != "odd":
+        rows = odd_rows() if source == "made" else crowded_rows()
     else:
         table = spark.read.parquet(f"{small_dir.replace('sf0.001', 'odd')}/embeddings.parquet")
         rows = [tuple(r) for r in table.select("vec_id", "embedding", "label").collect()]
