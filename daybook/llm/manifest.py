@@ -77,9 +77,9 @@ def height(nodes: int) -> int:
     return levels
 
 
-def _grow_block(block: pa.Table) -> pa.Table:
+def _grow_block(block: pa.Table, most: int) -> pa.Table:
     block = block.take(pa.array(np.argsort(block.column("place").to_numpy())))
-    levels = min(height(block.column("n")[0].as_py()), BLOCK_LEVELS)
+    levels = min(height(block.column("n")[0].as_py()), most)
     top, witnesses = grow(block.column("digest").to_pylist(), levels)
     ends = pa.array(np.arange(len(witnesses) + 1, dtype=np.int32) * levels)
     sides = [pa.ListArray.from_arrays(ends, pa.array([step[k] for w in witnesses for step in w], pa.string())) for k in (0, 1)]
@@ -93,10 +93,11 @@ def trees(nodes: DataFrame) -> DataFrame:
     """Grow one tree from the ``n`` nodes of each ``tree``, given by ``place`` and
     ``digest``: other columns stay, and ``before``, ``after`` (a node's witness) and
     ``top`` (its tree's root) are added."""
-    size = RUN**BLOCK_LEVELS
+    levels = BLOCK_LEVELS
+    size = RUN**levels
     kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in nodes.schema if f.name != "digest"]
     blocks = nodes.withColumn("block", F.expr(f"place div {size}")).groupBy("tree", "block")
-    grown = blocks.applyInArrow(_grow_block, ", ".join([*kept, "before array<string>", "after array<string>", "top string"]))
+    grown = blocks.applyInArrow(lambda block: _grow_block(block, levels), ", ".join([*kept, "before array<string>", "after array<string>", "top string"]))
     grown = through_parquet(grown, "manifest-blocks")
     if grown.where(F.col("n") > size).isEmpty():
         return grown

@@ -30,8 +30,6 @@ def full_comparison(counts):
 @pytest.mark.parametrize("part_letters", [spellings.PART_LETTERS, 150])
 def test_variants_equal_full_comparison(spark, monkeypatch, part_letters):
     monkeypatch.setattr(spellings, "PART_LETTERS", part_letters)
-    monkeypatch.setattr(spellings, "BLOCK", 8)
-    monkeypatch.setattr(spellings, "TOGETHER", 3)
     draw = random.Random(3)
     words = {"".join(draw.choice("abé") for _ in range(draw.choice([5, 5, 6, 6, 7, 8]))): draw.choice([3, 3, 4, 7, 15, 40]) for _ in range(420)}
     words |= {"aaaaa": 200, "aaaaaa": 90, "aaaaaaa": 30, "x" * 3000: 9, "x" * 2999 + "y": 3}
