@@ -163,4 +163,4 @@ def folded_root(leaf: str | Column) -> Column:
 
 def proof_digest() -> Column:
     """One digest of a row's whole witness, from the leaf's siblings up."""
-    return F.sha2(F.array_join(F.zip_with("before", "after", F.concat), ""), 256)
+    return F.sha2(F.array_join(F.zip_with("before", "after", lambda b, a: F.concat(b, a)), ""), 256)

@@ -3,7 +3,7 @@ from hashlib import sha256
 import pytest
 
 from daybook.llm import manifest
-from daybook.llm.manifest import dataset_manifest, folded_root, leaf_digest
+from daybook.llm.manifest import dataset_manifest, folded_root, leaf_digest, proof_digest
 
 
 def digest(*parts):
@@ -41,12 +41,13 @@ def test_manifest_equals_trees_built_whole(spark, monkeypatch, levels):
     assert made.columns == ["doc_id", "source", "other", "leaf", "before", "after", "subroot", "root"]
     trees = {s: levels_of([row_digest(*r) for r in rows if r[1] == s]) for s in sizes}
     above = levels_of([tree[-1][0] for tree in trees.values()])  # the sources are listed in order
-    got = {r.doc_id: r for r in made.withColumn("folded", folded_root("leaf")).collect()}
+    got = {r.doc_id: r for r in made.withColumn("folded", folded_root("leaf")).withColumn("proof", proof_digest()).collect()}
     assert len(got) == len(rows)
     for k, (source, n) in enumerate(sizes.items()):
         for i in range(n):
             row = got[100 * k + i]
-            assert list(zip(row.before, row.after)) == witness(trees[source], i) + witness(above, k)
+            steps = witness(trees[source], i) + witness(above, k)
+            assert list(zip(row.before, row.after)) == steps and row.proof == digest(*(b + a for b, a in steps))
             assert (row.subroot, row.root, row.folded) == (trees[source][-1][0], above[-1][0], above[-1][0])
 
 
