@@ -119,7 +119,7 @@ def as_of(
     key in sequence order; probes and change-point dates are merged into one
     narrow stream per key, where a running count of change points gives each
     probe the ordinal of the one in force; a 1:1 equi-join on (key, ordinal)
-    then fetches its values. A probe with a NULL key matches nothing.
+    then fetches its values. A NULL key is a key like any other.
     """
     numbered = changes.withColumn(
         "__k", F.row_number().over(Window.partitionBy(*keys).orderBy(*sequence_order(date_col, values)))
@@ -130,8 +130,9 @@ def as_of(
     ).unionByName(probes.select(*keys, F.col(probe_col).alias("__d"), F.lit(1).alias("__kind"), probe_col))
     running = Window.partitionBy(*keys).orderBy("__d", "__kind").rowsBetween(Window.unboundedPreceding, 0)
     located = events.withColumn("__k", F.sum(1 - F.col("__kind")).over(running)).where(F.col("__kind") == 1)
-    found = numbered.select(*keys, "__k", *values)
-    return located.join(found, [*keys, "__k"], "left").select(*keys, probe_col, *values)
+    found = numbered.select(*[F.col(k).alias(f"__{i}") for i, k in enumerate(keys)], F.col("__k").alias("__found"), *values)
+    same = [F.col(k).eqNullSafe(F.col(f"__{i}")) for i, k in enumerate(keys)]
+    return located.join(found, [*same, F.col("__k") == F.col("__found")], "left").select(*keys, probe_col, *values)
 
 
 def occurrence_number(df: DataFrame, keys: Sequence[str], date_col: str, name: str = "occurrence") -> DataFrame:

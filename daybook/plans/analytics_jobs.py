@@ -25,22 +25,27 @@ def brand_of(name: str) -> F.Column:
     return F.upper(F.regexp_replace(F.col(name), WHITESPACE_RUN, " "))
 
 
-def _located_prices(spark: SparkSession, base: str, level: str) -> DataFrame:
+def located_prices(spark: SparkSession, base: str, level: str) -> DataFrame:
     """Daily prices with the station's ``level`` id; stations without it dropped."""
     geo = inputs.station_lookup(spark, base, ["station_id", level]).where(F.col(level).isNotNull())
     return inputs.prices(spark, base).join(geo, "station_id")
 
 
-def province_daily_price_summary(spark: SparkSession, base: str) -> DataFrame:
-    """Stations pricing each fuel, cheapest, average and dearest price per
-    province and day."""
-    stats = measure_stats(_located_prices(spark, base, "province_id"), ["province_id", "date"], PRICE_MEASURES)
+def province_summary(located: DataFrame) -> DataFrame:
+    """Stations pricing each fuel, cheapest, average and dearest price per province and
+    day, of daily prices with a ``province_id``."""
+    stats = measure_stats(located, ["province_id", "date"], PRICE_MEASURES)
     return stats.where(F.col("n") > 0).select(
         "province_id", "date", "fuel", F.col("n").alias("stations"), F.col("low").alias("min_price"),
         mean("total", "n").alias("avg_price"), F.col("high").alias("max_price"),
     )
 
 
+def province_daily_price_summary(spark: SparkSession, base: str) -> DataFrame:
+    """The daily price summary of every province over all stored or landed prices."""
+    return province_summary(located_prices(spark, base, "province_id"))
+
+
 def national_daily_average(spark: SparkSession, base: str) -> DataFrame:
     """National average price per fuel and day with its station count."""
     stats = measure_stats(inputs.prices(spark, base), ["date"], PRICE_MEASURES)
@@ -53,7 +58,7 @@ def national_daily_average(spark: SparkSession, base: str) -> DataFrame:
 def region_monthly_average(spark: SparkSession, base: str) -> DataFrame:
     """Monthly average price per region and fuel over all station-days,
     with the station-days and distinct stations behind it."""
-    located = _located_prices(spark, base, "region_id").withColumn("month", month_start("date"))
+    located = located_prices(spark, base, "region_id").withColumn("month", month_start("date"))
     # Two-level aggregation: per station first (map-side combined), then per
     # region and month, so distinct stations need no distinct aggregate.
     aggs = []
@@ -87,7 +92,7 @@ CHEAPEST_PER_DAY = 3
 
 def cheapest_stations_per_province_day(spark: SparkSession, base: str) -> DataFrame:
     """The three cheapest diesel stations per province and day."""
-    located = _located_prices(spark, base, "province_id").where(F.col("diesel_A") > 0)
+    located = located_prices(spark, base, "province_id").where(F.col("diesel_A") > 0)
     others = [m for m in MEASURES if m != "diesel_A"]
     w = Window.partitionBy("province_id", "date").orderBy(
         F.col("diesel_A").asc(), F.col("station_id").asc(), *ascending_nulls_last(others)
@@ -101,7 +106,7 @@ def cheapest_stations_per_province_day(spark: SparkSession, base: str) -> DataFr
 
 def station_price_premium(spark: SparkSession, base: str) -> DataFrame:
     """Each station's diesel price against its province's average that day."""
-    located = _located_prices(spark, base, "province_id").where(F.col("diesel_A").isNotNull())
+    located = located_prices(spark, base, "province_id").where(F.col("diesel_A").isNotNull())
     avg = F.avg(F.col("diesel_A").cast("double")).over(Window.partitionBy("province_id", "date"))
     return located.select(
         "station_id", "date", "province_id", "diesel_A", avg.alias("province_avg")
@@ -175,7 +180,7 @@ MIN_RANKED_STATIONS = 3
 def municipality_price_ranking(spark: SparkSession, base: str) -> DataFrame:
     """Municipalities ranked by monthly average diesel price (at least three
     stations), equal averages sharing a rank."""
-    located = _located_prices(spark, base, "municipality_id").where(F.col("diesel_A").isNotNull())
+    located = located_prices(spark, base, "municipality_id").where(F.col("diesel_A").isNotNull())
     per_station = located.groupBy("municipality_id", month_start("date").alias("month"), "station_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("diesel_A").alias("t")
     )
@@ -236,7 +241,7 @@ QUANTILE_ACCURACY = 10_000
 def approx_price_quantiles_by_province(spark: SparkSession, base: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile diesel price per province
     and month (Greenwald-Khanna sketches merged across tasks)."""
-    located = _located_prices(spark, base, "province_id").where(F.col("diesel_A").isNotNull())
+    located = located_prices(spark, base, "province_id").where(F.col("diesel_A").isNotNull())
     q = F.percentile_approx("diesel_A", [0.1, 0.5, 0.9], QUANTILE_ACCURACY)
     return (
         located.groupBy("province_id", month_start("date").alias("month"))
@@ -322,7 +327,7 @@ def province_price_dispersion(spark: SparkSession, base: str) -> DataFrame:
     range (linear interpolation between ranks), with the station-days
     behind them. Exact percentiles keep one count per distinct price of a
     province-day, a set bounded by the stations of the province."""
-    located = _located_prices(spark, base, "province_id").where(F.col("diesel_A").isNotNull())
+    located = located_prices(spark, base, "province_id").where(F.col("diesel_A").isNotNull())
     d = F.col("diesel_A").cast("double")
     q = F.percentile(d, F.array(F.lit(0.25), F.lit(0.75)))
     return (

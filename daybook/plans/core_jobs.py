@@ -16,6 +16,7 @@ from daybook.plans.fuel import PRICES_COLUMNS, STATIONS_COLUMNS
 from daybook.plans.sql_common import CORE_WITH, LISTS_CTE, MEASURE_LIST, staged_select
 from daybook.session import run_folder
 from daybook.sources.tables import bounded_scan, raw_scan, table_export, write_by_month
+from daybook.sources.versions import read_version
 
 
 def stage_gas_prices(spark: SparkSession, base: str) -> DataFrame:
@@ -43,14 +44,14 @@ def stage_municipalities(spark: SparkSession, base: str) -> DataFrame:
 def build_prices_table(spark: SparkSession, base: str) -> str:
     """Write the daily price table by month under a fresh folder; its path."""
     out = run_folder(spark, "prices")
-    write_by_month(inputs.prices(spark, base), out)
+    write_by_month(inputs.built_prices(spark, base), out)
     return out
 
 
 def prices_full_build(spark: SparkSession, base: str) -> DataFrame:
     """Build the daily price table from all raw rows and store it by month.
 
-    A full build replaces every month of the table.
+    It always starts from the raw rows, landed or stored, whatever price table there is.
     """
     return raw_scan(spark, build_prices_table(spark, base)).select(*PRICES_COLUMNS)
 
@@ -58,7 +59,7 @@ def prices_full_build(spark: SparkSession, base: str) -> DataFrame:
 def stations_full_build(spark: SparkSession, base: str) -> DataFrame:
     """Build and store the station table (first-seen attributes with names)."""
     out = run_folder(spark, "stations")
-    inputs.stations(spark, base).write.mode("overwrite").parquet(out)
+    inputs.stations_from(spark, base, inputs.staged_prices(spark, base)).write.parquet(out)
     return spark.read.parquet(out).select(*STATIONS_COLUMNS)
 
 
@@ -71,7 +72,7 @@ def prices_export(spark: SparkSession, base: str) -> DataFrame:
     """Daily prices with station attributes, exported as zstd Parquet."""
     out = run_folder(spark, "prices_export")
     table_export(marts.prices_export(inputs.prices(spark, base), inputs.materialized_stations(spark, base)), out)
-    return spark.read.parquet(out)
+    return read_version(spark, out)
 
 
 def stations_export(spark: SparkSession, base: str) -> DataFrame:
@@ -79,7 +80,7 @@ def stations_export(spark: SparkSession, base: str) -> DataFrame:
     prices = inputs.prices(spark, base)
     out = run_folder(spark, "stations_export")
     table_export(marts.stations_export(inputs.stations(spark, base), marts.prices_deduped(prices)), out, single_file=True)
-    return spark.read.parquet(out)
+    return read_version(spark, out)
 
 
 BOUNDED_SCAN_START = dt.date(2024, 2, 10)

@@ -371,7 +371,7 @@ PRICES_AS_OF_DATE_SQL = CHANGES_WITH + f""", probes AS (
 ranked AS (
   SELECT p.station_id, p.day, c.*, row_number() OVER (PARTITION BY p.station_id, p.day ORDER BY c.date DESC,
     {', '.join('c.' + m + ' DESC NULLS FIRST' for m in MEASURES)}) AS k
-  FROM probes p LEFT JOIN cp c ON c.station_id = p.station_id AND c.date <= p.day)
+  FROM probes p LEFT JOIN cp c ON c.station_id IS NOT DISTINCT FROM p.station_id AND c.date <= p.day)
 SELECT station_id, day, {MEASURE_LIST} FROM ranked WHERE k = 1"""
 CHANGE_POINTS_ROUNDTRIP_CHECK_SQL = CHANGES_WITH + f"""SELECT
   (SELECT count(*) FROM prices) AS observed,

@@ -3,9 +3,9 @@
 Every function takes a folder of tables and returns an unexecuted DataFrame;
 Catalyst prunes columns and pushes filters into the Parquet scans of whatever
 job consumes them. The folder holds landed tables or is a maintained warehouse:
-daily prices and stations are read from their stored tables (``prices`` and
-``stations``) where the folder has them, and built from raw rows where not. So
-every report runs on either.
+raw rows and lists are read from its stored tables where it has them, and daily
+prices and stations from theirs (``prices`` and ``stations``) or else built from
+raw rows. So every report runs on either.
 """
 
 from __future__ import annotations
@@ -14,30 +14,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.operators.joins import bounded_broadcast
 from daybook.plans import marts, staging
-from daybook.plans.fuel import PRICES_COLUMNS, RAW_PRICES_SCHEMA, STATIONS_COLUMNS
+from daybook.plans.fuel import PRICES_COLUMNS, RAW_COLUMNS, RAW_PRICES_SCHEMA, STATIONS_COLUMNS
 from daybook.session import cut_lineage, path_exists
 from daybook.sources.tables import raw_scan, read_table
 from daybook.sources.versions import has_version, read_version
 
 
 def raw_prices(spark: SparkSession, base: str) -> DataFrame:
+    stored = f"{base.rstrip('/')}/raw_gas_prices"
+    if path_exists(spark, stored):
+        return raw_scan(spark, stored).select(*RAW_COLUMNS)
     return read_table(spark, base, "raw_gas_prices", RAW_PRICES_SCHEMA, spread=True)
 
 
+def raw_list(spark: SparkSession, base: str, name: str) -> DataFrame:
+    stored = f"{base.rstrip('/')}/{name}"
+    return read_version(spark, stored) if has_version(spark, stored) else read_table(spark, base, name)
+
+
 def staged_prices(spark: SparkSession, base: str, timestamped: bool = False) -> DataFrame:
     return staging.stage_prices(raw_prices(spark, base), timestamped)
 
 
 def staged_regions(spark: SparkSession, base: str) -> DataFrame:
-    return staging.stage_regions(read_table(spark, base, "raw_regions"))
+    return staging.stage_regions(raw_list(spark, base, "raw_regions"))
 
 
 def staged_provinces(spark: SparkSession, base: str) -> DataFrame:
-    return staging.stage_provinces(read_table(spark, base, "raw_provinces"))
+    return staging.stage_provinces(raw_list(spark, base, "raw_provinces"))
 
 
 def staged_municipalities(spark: SparkSession, base: str) -> DataFrame:
-    return staging.stage_municipalities(read_table(spark, base, "raw_municipalities"))
+    return staging.stage_municipalities(raw_list(spark, base, "raw_municipalities"))
+
+
+def built_prices(spark: SparkSession, base: str) -> DataFrame:
+    """Daily prices built from all raw rows."""
+    return marts.daily_prices(staged_prices(spark, base))
 
 
 def prices(spark: SparkSession, base: str) -> DataFrame:
@@ -45,7 +58,7 @@ def prices(spark: SparkSession, base: str) -> DataFrame:
     stored = f"{base.rstrip('/')}/prices"
     if path_exists(spark, stored):
         return raw_scan(spark, stored).select(*PRICES_COLUMNS)
-    return marts.daily_prices(staged_prices(spark, base))
+    return built_prices(spark, base)
 
 
 def stations_from(spark: SparkSession, base: str, staged: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybook.functions.dates import check_range, month_start
+from daybook.session import remove_run_folder, run_folder
+from daybook.sources.versions import read_version, write_version
 
 MONTH = "month"
 
@@ -123,11 +125,14 @@ def overwrite_months(df: DataFrame, path: str, months: list[dt.date], date_col:
     overwrite; listed months without rows in ``df`` are emptied by an empty
     overwrite of their partition; months not listed stay untouched. Rows of
     ``df`` outside the listed months are ignored. Re-running with the same
-    input gives the same table.
+    input gives the same table. The new rows are computed once, into a scratch
+    folder, before anything is replaced, so ``df`` may read the table itself.
     """
     if not months:
         return
-    rows = df.where(month_of(df, date_col).isin(list(months)))
+    spark, scratch = df.sparkSession, run_folder(df.sparkSession, "new_months")
+    df.where(month_of(df, date_col).isin(list(months))).write.parquet(scratch)
+    rows = spark.read.schema(df.schema).parquet(scratch)
     # Which listed months receive rows: one small distinct over the new rows
     # (at most one value per listed month reaches the Spark driver).
     written = {r[0] for r in rows.select(month_of(df, date_col).alias(MONTH)).distinct().collect()}
@@ -139,20 +144,23 @@ def overwrite_months(df: DataFrame, path: str, months: list[dt.date], date_col:
             .partitionBy(MONTH)
             .parquet(path)
         )
-    empty = df.limit(0)
+    empty = rows.limit(0)
     for m in months:
         if m not in written:
             empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{MONTH}={m.isoformat()}")
+    remove_run_folder(spark, scratch)
 
 
 def truncate_load(df: DataFrame, path: str) -> bool:
-    """Replace a small list table whole; an empty payload never truncates it.
+    """Replace a small list table whole by a new version; neither an empty payload nor
+    a failed write truncates it.
 
-    Returns False (and leaves the table as it was) when ``df`` has no rows.
+    Returns False (and leaves the table as it was) when ``df`` has no rows. Read
+    the list with :func:`daybook.sources.versions.read_version`.
     """
     if df.limit(1).count() == 0:
         return False
-    df.write.mode("overwrite").parquet(path)
+    write_version(df, path)
     return True
 
 
@@ -163,7 +171,8 @@ def table_export(
     where: str | None = None,
     single_file: bool = False,
 ) -> None:
-    """Write a table as zstd-compressed Parquet.
+    """Export a table as zstd-compressed Parquet: the next version at ``path``, beside
+    the previous export, which stays the current one if the write fails.
 
     Optional column and row restrictions are applied before the write, so
     they reach the scan. ``single_file`` funnels the result through one task
@@ -176,14 +185,14 @@ def table_export(
         out = out.select(*columns)
     if single_file:
         out = out.repartition(1)  # only the write runs in one task
-    out.write.mode("overwrite").option("compression", "zstd").parquet(path)
+    write_version(out, path, compression="zstd")
 
 
 def query_export(spark: SparkSession, sql: str, path: str, single_file: bool = True) -> DataFrame:
     """Run a SQL text over the registered views and export its result."""
     result = spark.sql(sql)
     table_export(result, path, single_file=single_file)
-    return spark.read.parquet(path)
+    return read_version(spark, path)
 
 
 def bounded_scan(

@@ -1,4 +1,4 @@
-"""Keyed tables that are replaced whole without ever being half written.
+"""Tables and exports that are replaced whole without ever being half written.
 
 Such a table is a folder of numbered versions. Replacing it writes the next
 version beside the current one, and readers take the newest version whose write
@@ -43,8 +43,9 @@ def read_version(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(f"{table}/{PREFIX}{complete[-1]}")
 
 
-def write_version(df: DataFrame, table: str) -> None:
-    """Replace the table by ``df``, which may itself read the current version."""
+def write_version(df: DataFrame, table: str, **options: str) -> None:
+    """Replace the table by ``df``, which may itself read the current version.
+    Options are those of Spark's Parquet writer."""
     table = table.rstrip("/")
     known = _versions(df.sparkSession, table)
-    df.write.parquet(f"{table}/{PREFIX}{known[-1][0] + 1 if known else 1}")
+    df.write.options(**options).parquet(f"{table}/{PREFIX}{known[-1][0] + 1 if known else 1}")

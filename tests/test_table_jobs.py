@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from daybook.operators import incremental as I
 from daybook.plans import table_jobs as J
 from daybook.session import run_folder
-from daybook.sources.tables import raw_scan, write_by_month
+from daybook.sources.tables import raw_scan, table_export, truncate_load, write_by_month
 from daybook.sources.versions import read_version, write_version
 from tests.oracle import assert_same
 
@@ -162,3 +162,30 @@ def test_a_failed_range_replace_leaves_the_table_whole(spark):
     assert read() == [(d, 1, 0) for d in days]
     I.time_range_replace(spark, new, target, days[1], days[2])
     assert read() == [(days[0], 1, 0), (days[1], 2, 9), (days[2], 3, 9), (days[3], 1, 0)]
+
+
+def test_a_failed_list_load_or_export_leaves_the_previous_one(spark):
+    rows = spark.createDataFrame([(1, "old"), (2, "keep")], "k int, name string")
+    new = spark.createDataFrame([(3, "new")], "k int, name string")
+    for write in (truncate_load, table_export):
+        target = run_folder(spark, "t")
+        write(rows, target)
+        with pytest.raises(Exception, match="made to fail"):
+            write(_broken(rows.union(new)), target)
+        assert sorted(tuple(r) for r in read_version(spark, target).collect()) == [(1, "old"), (2, "keep")]
+        write(new, target)
+        assert [tuple(r) for r in read_version(spark, target).collect()] == [(3, "new")]
+    assert not truncate_load(rows.limit(0), target)
+
+
+def test_a_full_refresh_replaces_every_month_or_none(spark):
+    target = run_folder(spark, "t")
+    old = [(dt.date(2025, m, 3), m, 0) for m in (1, 2, 3)]
+    read = lambda: sorted(tuple(r) for r in raw_scan(spark, target).collect())
+    I.full_refresh(_table(spark, old), target)
+    new = [(dt.date(2025, m, 4), m, 1) for m in (2, 3, 4)]
+    with pytest.raises(Exception, match="made to fail"):
+        I.full_refresh(_broken(_table(spark, new)), target)
+    assert read() == old
+    I.full_refresh(_table(spark, new), target)
+    assert read() == new
