@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.dedup import ascending_nulls_last
-from daybook.session import cut_lineage
+from daybook.session import through_parquet
 
 
 def sequence_order(date_col: str, values: Sequence[str]) -> list[Column]:
@@ -159,7 +159,7 @@ def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "ro
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__mid", F.monotonically_increasing_id())
     )
-    ordered = cut_lineage(ordered)
+    ordered = through_parquet(ordered, "ordered_rows")
     counts = ordered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"))
     offsets = counts.withColumn(
         "__offset", F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1))
