@@ -29,18 +29,24 @@ def _versions(spark: SparkSession, table: str) -> list[tuple[int, bool]]:
     )
 
 
+def current_version(spark: SparkSession, table: str) -> str | None:
+    """The folder of the table's newest completed version, None if there is none."""
+    table = table.rstrip("/")
+    complete = [number for number, done in _versions(spark, table) if done]
+    return f"{table}/{PREFIX}{complete[-1]}" if complete else None
+
+
 def has_version(spark: SparkSession, table: str) -> bool:
     """Whether the table has been written at least once."""
-    return any(complete for _, complete in _versions(spark, table.rstrip("/")))
+    return current_version(spark, table) is not None
 
 
 def read_version(spark: SparkSession, table: str) -> DataFrame:
     """The table's newest completed version."""
-    table = table.rstrip("/")
-    complete = [number for number, done in _versions(spark, table) if done]
-    if not complete:
+    current = current_version(spark, table)
+    if current is None:
         raise FileNotFoundError(f"no completed version of {table}")
-    return spark.read.parquet(f"{table}/{PREFIX}{complete[-1]}")
+    return spark.read.parquet(current)
 
 
 def write_version(df: DataFrame, table: str, **options: str) -> None:
