@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -30,7 +32,6 @@ INPUTS = PATH_SIZE + WORD_SIZE + 4
 #: Pages that the labeller is trained on, at most.
 SAMPLE_PAGES = 250
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements whose content is never text of the page.
 SILENT = frozenset("title script style template noscript textarea select option button svg math iframe object canvas audio video".split())
@@ -43,6 +44,7 @@ SIBLINGS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "option": {"option"},
 }
 LISTS = frozenset("ul ol dl table".split())
+GROUPED = LISTS.union(SIBLINGS)
 #: What can stand in a page's head; anything else ends it, since its end tag may be left out.
 HEAD = frozenset("title base link meta style script noscript template basefont bgsound".split())
 
@@ -55,12 +57,105 @@ OTHER = frozenset(
 )
 
 
-def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
+class Tags:
+    """Finds a page's tags and comments from left to right, however broken its markup, in
+    time that grows with its length alone.
+
+    Where a tag ends depends on the quotes before it. That is worked out once for all
+    places, from the end of the page, so a tag that never ends is known at its start.
+    """
+
+    _gap = re.compile(r"[\s/>]")
+    _start = re.compile(r"<(/?)[a-zA-Z]")
+
+    def __init__(self, page: str):
+        self.page, self.gap, self.open_end = page, -1, False
+        self.marks = [m.start() for m in re.finditer("[>\"']", page)]
+        self.ends = [-1] * len(self.marks)
+        free = double = single = -1  # the end of a tag as seen from outside and inside quotes
+        for k in range(len(self.marks) - 1, -1, -1):
+            mark = page[self.marks[k]]
+            if mark == ">":
+                free = self.marks[k]
+            elif mark == '"':
+                free, double = double, free
+            else:
+                free, single = single, free
+            self.ends[k] = free
+
+    def after(self, at: int) -> tuple[int, int, bool, str, str] | None:
+        """The first tag from ``at`` on: where it starts and ends, whether it closes, its name
+        (empty for a comment or declaration) and its attributes. ``at`` never decreases."""
+        page = self.page
+        while (at := page.find("<", at)) >= 0:
+            if page.startswith("<!--", at):
+                end = page.find("-->", at + 4)
+                return at, end + 3 if end >= 0 else len(page), False, "", ""
+            if page[at + 1 : at + 2] in ("!", "?") and not self.open_end:
+                end = page.find(">", at + 2)
+                if end >= 0:
+                    return at, end + 1, False, "", ""
+                self.open_end = True
+            elif tag := self._start.match(page, at):
+                if self.gap < tag.end():
+                    gap = self._gap.search(page, tag.end())
+                    self.gap = gap.start() if gap else len(page)
+                mark = bisect_left(self.marks, self.gap)
+                if mark < len(self.marks) and self.ends[mark] >= 0:
+                    end = self.ends[mark]
+                    return at, end + 1, bool(tag[1]), page[tag.end() - 1 : self.gap].lower(), page[self.gap : end]
+            at += 1
+        return None
+
+
+@lru_cache(maxsize=100_000)
+def _meaning(names: tuple[str, ...]) -> tuple[int, bool, bool]:
+    """Hashed names as bits, and whether any marks the article or something else."""
+    parts = {part for name in names for part in (name, *re.split(r"[-_]+", name))}
+    bits = 0
+    for part in parts:
+        bits |= 1 << crc32(part.encode()) % PATH_SIZE
+    return bits, not ARTICLE.isdisjoint(names), not OTHER.isdisjoint(parts)
+
+
+class Around:
+    """The names around a block, from the outside in. Blocks share what is around them all,
+    so a deeply nested page takes no more room than its tags."""
+
+    __slots__ = ("outer", "names", "bits", "article", "other")
+
+    def __init__(self, outer: Around | None = None, names: tuple[str, ...] = ()):
+        self.outer, self.names = outer, names
+        self.bits, self.article, self.other = _meaning(names)
+        if outer:
+            self.bits |= outer.bits
+            self.article, self.other = self.article or outer.article, self.other or outer.other
+
+    def __iter__(self) -> Iterator[str]:
+        levels, level = [], self
+        while level:
+            levels.append(level.names)
+            level = level.outer
+        return chain.from_iterable(reversed(levels))
+
+    def __eq__(self, names: object) -> bool:
+        return tuple(self) == tuple(names)
+
+    __hash__ = object.__hash__
+
+
+Block = tuple[Around, str, int]
+
+
+def text_blocks(page: str) -> Iterator[Block]:
     """The text blocks of a page in order: the names around each (tags, classes, ids
     and roles, from the outside in), its text with references decoded and white
     space made single, and how many of its characters are in links."""
-    path: list[tuple[str, tuple[str, ...]]] = []
+    path: list[tuple[str, Around]] = []
+    nested: list[str] = []  # the open ones that list items, cells and terms can end or stand in
     opened: Counter[str] = Counter()
+    endless: set[str] = set()
+    outside_all, tags = Around(), Tags(page)
     parts: list[str] = []
     linked, at, silent, in_head = 0, 0, "", False
 
@@ -69,14 +164,16 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         while opened[tag]:
             last = path.pop()[0]
             opened[last] -= 1
+            if last in GROUPED:
+                nested.pop()
             if last == tag:
                 break
 
-    def block() -> Iterator[tuple[tuple[str, ...], str, int]]:
+    def block() -> Iterator[Block]:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            yield tuple(n for _, names in path for n in names), text, linked
+            yield path[-1][1] if path else outside_all, text, linked
         parts.clear()
         linked = 0
 
@@ -88,14 +185,12 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
             if opened["a"]:
                 linked += len(text)
 
-    for match in TAG.finditer(page):
-        if match.start() < at:
-            continue
-        heard(page[at : match.start()])
-        at = match.end()
-        if not match[2]:
+    while found := tags.after(at):
+        start, end, closes, tag, attributes = found
+        heard(page[at:start])
+        at = end
+        if not tag:
             continue
-        tag, closes = match[2].lower(), bool(match[1])
         if silent:
             outside = in_head and tag in ("head", "body")  # ends what the head left open
             if closes and tag == silent or outside:
@@ -113,14 +208,16 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
                 yield from block()
             continue
         if tag in SILENT:
-            if not closes and not match[3].rstrip().endswith("/"):
+            if not closes and not attributes.rstrip().endswith("/"):
                 if tag not in INLINE:
                     yield from block()
                 silent = tag
                 if tag in ("script", "style", "textarea"):  # markup inside is no markup
-                    end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
-                    if end or not in_head:
-                        at, silent = (end.end() if end else len(page)), ""
+                    last = None if tag in endless else re.compile(rf"</{tag}\s*>", re.I).search(page, at)
+                    if last or not in_head:
+                        at, silent = (last.end() if last else len(page)), ""
+                    if not last:
+                        endless.add(tag)
             continue
         if tag not in INLINE:
             yield from block()
@@ -130,27 +227,19 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         if tag not in INLINE:  # a block ends an open paragraph and what is open in it
             close("p")
         if tag in SIBLINGS:
-            ended = next((t for t, _ in reversed(path) if t in SIBLINGS[tag] or t in LISTS), "")
+            ended = next((t for t in reversed(nested) if t in SIBLINGS[tag] or t in LISTS), "")
             if ended in SIBLINGS[tag]:
                 close(ended)
-        found = " ".join(a or b or c for a, b, c in NAMES.findall(match[3])).lower()
+        named = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower()
         opened[tag] += 1
-        path.append((tag, (tag, *found.split()) if found else (tag,)))
+        if tag in GROUPED:
+            nested.append(tag)
+        path.append((tag, Around(path[-1][1] if path else None, (tag, *named.split()))))
     heard(page[at:])
     yield from block()
 
 
-@lru_cache(maxsize=100_000)
-def path_vector(names: tuple[str, ...]) -> np.ndarray:
-    """Hashed names, those close to the block counting as much as those far out."""
-    out = np.zeros(PATH_SIZE, np.float32)
-    for name in names:
-        for part in {name, *re.split(r"[-_]+", name)}:
-            out[crc32(part.encode()) % PATH_SIZE] = 1
-    return out
-
-
-def features(blocks: list[tuple[tuple[str, ...], str, int]]) -> np.ndarray:
+def features(blocks: list[Block]) -> np.ndarray:
     """What the network sees of each block."""
     out = np.zeros((len(blocks), INPUTS), np.float32)
     hashes, starts = words(*utf8(pa.array([text for _, text, _ in blocks], pa.string())))
@@ -163,8 +252,8 @@ def features(blocks: list[tuple[tuple[str, ...], str, int]]) -> np.ndarray:
     out[:, -3] = np.minimum(np.array([linked for _, _, linked in blocks]) / np.maximum(length, 1), 1)
     out[:, -2] = np.array([text[-1] in ".!?:;\"”»" for _, text, _ in blocks])
     out[:, -1] = 1
-    for i, (names, _, _) in enumerate(blocks):
-        out[i, :PATH_SIZE] = path_vector(names)
+    bits = np.frombuffer(b"".join(around.bits.to_bytes(PATH_SIZE // 8, "little") for around, _, _ in blocks), np.uint8)
+    out[:, :PATH_SIZE] = np.unpackbits(bits.reshape(len(blocks), -1), axis=1, bitorder="little") if len(blocks) else 0
     return out
 
 
@@ -255,29 +344,38 @@ def padded(pages: list[np.ndarray], fill: float = 0.0) -> tuple[np.ndarray, np.n
     return out, np.arange(steps)[:, None] < np.array([len(p) for p in pages])
 
 
-def known_labels(blocks: list[tuple[tuple[str, ...], str, int]]) -> np.ndarray:
+def known_labels(blocks: list[Block]) -> np.ndarray:
     """What a page's own markup says of its blocks: 1 main text, 0 other, -1 nothing."""
-    out = np.full(len(blocks), -1.0)
-    for i, (names, _, _) in enumerate(blocks):
-        parts = {p for n in names for p in (n, *re.split(r"[-_]+", n))}
-        if parts & OTHER:
-            out[i] = 0
-        elif ARTICLE & set(names):
-            out[i] = 1
-    return out
+    return np.array([0.0 if around.other else 1.0 if around.article else -1.0 for around, _, _ in blocks])
 
 
-def renamed(blocks: list[tuple[tuple[str, ...], str, int]], random: np.random.Generator) -> list[tuple[tuple[str, ...], str, int]]:
+def renamed(blocks: list[Block], random: np.random.Generator) -> list[Block]:
     """The same blocks with other telling names of the same meaning, since a sample
     of pages never shows all names in use."""
-    names = {n for around, _, _ in blocks for n in around}
-    new = {n: str(random.choice(sorted(group))) for group in (ARTICLE, OTHER) for n in names & group}
-    return [(tuple(new.get(n, n) for n in around), text, linked) for around, text, linked in blocks]
+    levels: dict[Around, Around | None] = {}
+    for level, _, _ in blocks:
+        while level and level not in levels:
+            levels[level] = None
+            level = level.outer
+    names = {n for level in levels for n in level.names}
+    new = {n: str(random.choice(sorted(group))) for group in (ARTICLE, OTHER) for n in sorted(names & group)}
+    for level in list(levels):
+        inner = []  # what is not yet renamed, from the inside out
+        while level and not levels[level]:
+            inner.append(level)
+            level = level.outer
+        for level in reversed(inner):
+            levels[level] = Around(levels[level.outer] if level.outer else None, tuple(new.get(n, n) for n in level.names))
+    return [(levels[around], text, linked) for around, text, linked in blocks]
 
 
 def learn_pages(pages: DataFrame, column: str = "html", key: str = "page_id", sample: int = SAMPLE_PAGES) -> BlockLabeller:
     """Train on at most ``sample`` whole pages, chosen by a hash of ``key``."""
-    chosen = pages.where(F.col(column).isNotNull()).orderBy(F.xxhash64(key), key).limit(sample).select(column)
+    place = F.xxhash64(key)
+    rows = pages.where(F.col(column).isNotNull())
+    # Ids are chosen first, so that only the pages of the sample are sent.
+    places = [r[0] for r in rows.select(place.alias("place")).orderBy("place").limit(sample).collect()]
+    chosen = rows.where(place.isin(places)).orderBy(place, key, column).limit(sample).select(column)
     parsed = [list(text_blocks(r[0])) for r in chosen.collect()]
     random, model = np.random.default_rng(6), BlockLabeller()
     parsed += [renamed(b, random) for _ in range(2) for b in parsed]

@@ -1,9 +1,11 @@
 import html
 import re
+import time
 
+import numpy as np
 import pytest
 
-from daybook.llm.page_text import extract_text, learn_pages, page_texts, text_blocks
+from daybook.llm.page_text import extract_text, features, known_labels, learn_pages, page_texts, renamed, text_blocks
 
 
 def expected(page):
@@ -31,6 +33,17 @@ def test_blocks_of_broken_markup():
     assert list(text_blocks("")) == [] and list(text_blocks("<")) == [((), "<", 0)]
 
 
+@pytest.mark.parametrize(
+    "part", ["<a ", "<div>x", '<a "', "<a<a", "<!x", "<a \"'", "<head><script>", "<td><table><div>", "<li><b>", "<!--", "</p", "<dd><i>x"]
+)
+def test_a_megabyte_of_broken_markup_takes_seconds(part):
+    start = time.monotonic()
+    blocks = list(text_blocks(part * (1_000_000 // len(part)) + "<p>"))
+    assert features(blocks).shape[0] == len(blocks)
+    known_labels(renamed(blocks, np.random.default_rng(1)))
+    assert time.monotonic() - start < 20
+
+
 def test_head_ends_without_its_end_tag():
     found = lambda page: [(names, text) for names, text, _ in text_blocks(page)]
     article = [(("article", "p"), "One"), ((), "Two")]
