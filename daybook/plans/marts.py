@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.columns import star_except
 from daybook.operators.dedup import ascending_nulls_last, first_row_per_key
 from daybook.operators.joins import bounded_broadcast
-from daybook.plans.fuel import MEASURES, PRICE_MEASURES, PRICES_COLUMNS, STATION_COLUMNS, STATIONS_COLUMNS
+from daybook.plans.fuel import BLEND_MEASURES, MEASURES, PRICES_COLUMNS, STATION_COLUMNS, STATIONS_COLUMNS
 
 # Dimension lists hold one row per region, province or municipality of a
 # country; a million rows is far above any real list.
@@ -81,11 +82,9 @@ def prices_export(prices: DataFrame, stations_table: DataFrame) -> DataFrame:
     """Daily prices (blend percentages dropped) with the station's stored
     attributes, whatever the price's date; a price without a station keeps
     NULL attributes."""
-    station_cols = [c for c in STATIONS_COLUMNS if c != "station_id"]
     st = bounded_broadcast(stations_table.select(*STATIONS_COLUMNS), STATION_BROADCAST_ROWS)
-    return prices.join(st, "station_id", "left").select(
-        "date", "station_id", *PRICE_MEASURES, *station_cols
-    )
+    shown = star_except(prices.select(*PRICES_COLUMNS), BLEND_MEASURES)
+    return shown.join(st, "station_id", "left").select(*shown.columns, *star_except(st, ["station_id"]).columns)
 
 
 def stations_export(stations_table: DataFrame, deduped: DataFrame) -> DataFrame:

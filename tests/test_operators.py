@@ -72,7 +72,7 @@ def test_column_helpers(spark):
     assert renamed.columns == ["zip_code", "b", "n"]
     assert C.blank_to_null(renamed).first()["zip_code"] is None
     assert C.star_except(renamed, ["n", "absent"]).columns == ["zip_code", "b"]
-    assert C.union_snapshots(renamed, b).count() == 2
+    assert C.union_by_name(renamed, b).count() == 2
 
 
 def test_day_documents_from_date_folders(spark, tmp_path):
