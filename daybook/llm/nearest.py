@@ -6,15 +6,21 @@ makes all vectors equally long, so the nearest vector is the one with the
 highest inner product. A query follows the page with the least possible
 distance first and stops when no page can hold a better result; distances to
 the parent spare most computations.
+
+The level above the trees works alike: drawn vectors are routing objects, each row
+belongs to the region of the nearest one, and trees hold rows of one region. A query
+first searches its own region, then only those that can still hold a better result.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +29,10 @@ from daybook.session import through_parquet
 from daybook.sources.tables import read_table
 
 TREE_ROWS, PAGE_ENTRIES, QUERY_ROWS = 16384, 64, 2048
+#: The routing objects above the trees hold about this many numbers at most, so that every
+#: task can have them; 4,096 regions of 64 dimensions. Regions beyond that grow and
+#: consist of several trees.
+ROUTING_NUMBERS = 1 << 18
 
 
 def quantised(vectors: DataFrame, key: str, vector: str) -> DataFrame:
@@ -73,18 +83,19 @@ def build_pages(ids: np.ndarray, points: np.ndarray) -> Iterator[tuple]:
         pages[number][3:] = -1 - np.array(children), np.array(between)
         return number
 
-    add(np.arange(len(ids)), 0)
+    add(np.arange(len(ids)), int(np.linalg.norm(points - points.mean(axis=0), axis=1).argmin()))
     yield from pages
 
 
-def search_tree(pages: dict[int, tuple], points: np.ndarray, ids: np.ndarray, whole: np.ndarray, query: np.ndarray, own: int, k: int) -> list[tuple[int, int]]:
+def search_tree(pages: dict[int, tuple], points: np.ndarray, ids: np.ndarray, whole: np.ndarray, query: np.ndarray, own: int, k: int, least: int | None = None) -> list[tuple[int, int]]:
     """The ``k`` best ``(-score, id)`` for one query, best first. ``points`` has the
-    added coordinate, ``whole`` the vectors as integers."""
+    added coordinate, ``whole`` the vectors as integers. Scores under ``least`` may be
+    left out."""
     target = np.append(query, 0.0)
     size = float((target**2).sum()) + float((points[0] ** 2).sum())
     slack = 1e-7 * (1 + np.sqrt(size))
     best: list[tuple[int, int]] = []
-    limit = np.inf
+    limit = np.inf if least is None else np.sqrt(max(size - 2.0 * least, 0.0))
     start = float(np.linalg.norm(points[pages[0][0]] - target))
     queue = [(max(start - pages[0][1], 0.0), 0, start)]
     while queue:
@@ -107,32 +118,101 @@ def search_tree(pages: dict[int, tuple], points: np.ndarray, ids: np.ndarray, wh
         found = [(-int(s), int(i)) for s, i in zip(scores, ids[entries]) if i != own]
         best = heapq.nsmallest(k, best + found)
         if len(best) == k:
-            limit = np.sqrt(max(size + 2.0 * best[-1][0], 0.0))
+            limit = min(limit, np.sqrt(max(size + 2.0 * best[-1][0], 0.0)))
     return best
 
 
+@dataclass
+class Regions:
+    """The level above the trees: routing objects for vectors of each length, with the
+    added coordinate, and the covering radius of every region that holds rows."""
+
+    reach: float
+    objects: dict[int, np.ndarray]
+    radii: dict[int, dict[int, float]] = field(default_factory=dict)
+
+    def of(self, size: int) -> np.ndarray:
+        """Routing objects for one length; the origin where none was drawn."""
+        return self.objects.get(size, np.zeros((1, size + 1)))
+
+    def home(self, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The region of each row and the row's distance to its routing object."""
+        points, objects = with_height(matrix, self.reach), self.of(matrix.shape[1])
+        nearest = ((objects**2).sum(axis=1) - 2 * points @ objects.T).argmin(axis=1)
+        return nearest, np.linalg.norm(points - objects[nearest], axis=1)
+
+    def to_visit(self, queries: np.ndarray, least: np.ndarray | None) -> list[np.ndarray]:
+        """The nearest region of each query, or, given the score that a result must
+        reach (NaN: any), all others that can hold one."""
+        radii = self.radii.get(queries.shape[1])
+        if not radii:
+            return [np.zeros(0, np.int64)] * len(queries)
+        held = np.array(sorted(radii))
+        objects = self.of(queries.shape[1])[held]
+        size = (queries**2).sum(axis=1)[:, None] + (objects**2).sum(axis=1)
+        # Rounding may only make a region seem nearer than it is.
+        away = np.sqrt(np.maximum(size - 2 * queries @ objects[:, :-1].T - 1e-12 * size, 0))
+        nearest = away.argmin(axis=1)
+        if least is None:
+            return list(held[nearest][:, None])
+        limit = np.sqrt(np.maximum((queries**2).sum(axis=1) + self.reach - 2 * least, 0))
+        limit = np.where(np.isnan(limit), np.inf, limit)
+        reached = away - np.array([radii[r] for r in held.tolist()]) <= (limit + 1e-6 * (1 + np.sqrt(self.reach)))[:, None]
+        reached[np.arange(len(queries)), nearest] = False
+        return [held[row] for row in reached]
+
+
+def draw_regions(items: DataFrame) -> Regions:
+    """Routing objects drawn from ``items`` by a hash, one for every 4,096 rows."""
+    rows, reach, size = items.agg(F.count("*"), F.max("norm"), F.max("size")).first()
+    share = min(4 * rows // TREE_ROWS, ROUTING_NUMBERS // (size or 1)) / max(rows, 1)
+    drawn = items.where(F.pmod(F.xxhash64("id", "v"), F.lit(1 << 40)) < int(share * (1 << 40))).select("size", "v").toArrow()
+    objects = {}
+    for n in set(drawn.column("size").to_pylist()):
+        same = drawn.filter(pc.equal(drawn.column("size"), n))
+        objects[n] = with_height(np.unique(as_matrix(same.column("v")), axis=0), reach)
+    return Regions(reach or 0.0, objects)
+
+
 def highest_products(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``query_id, rank, id, score``: for each row of ``queries`` the ``k`` rows of
     ``vectors`` with the highest inner product of their quantised vectors, ties
     to the smaller id; fewer if there are fewer.
 
     A vector is not compared with its own id nor with vectors of another
-    length. NULL, empty and non-finite vectors take no part. Every vector is in
-    one tree of about 16,384; blocks of 2,048 queries meet one tree at a time.
+    length. NULL, empty and non-finite vectors take no part, nor do rows of ``vectors``
+    without an id. Rows of ``vectors`` with one id count each, and each row of
+    ``queries`` gets its own results. Every vector is in one tree of about 16,384 at
+    most; a tree meets up to 2,048 of the queries that need it at a time.
     """
-    items = through_parquet(quantised(vectors, key, vector), "vector-steps")
-    asked = through_parquet(quantised(queries, key, vector), "vector-queries")
-    rows, reach = items.agg(F.count("*"), F.max("norm")).first()
-    n_queries = asked.count()
-    trees, blocks = -(-rows // TREE_ROWS) or 1, -(-n_queries // QUERY_ROWS) or 1
+    # Of equal vectors only the k + 1 least ids can be among the best of any query.
+    equal = Window.partitionBy("size", "v").orderBy("id")
+    items = quantised(vectors, key, vector).where("id is not null").withColumn("nth", F.dense_rank().over(equal))
+    items = through_parquet(items.where(F.col("nth") <= k + 1).drop("nth"), "vector-steps")
+    asked = through_parquet(quantised(queries, key, vector).withColumn("row", F.monotonically_increasing_id()), "vector-queries")
+    regions = draw_regions(items)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in small_parts(batches):
+            for at, matrix in usable(part, "v"):
+                region, away = regions.home(matrix)
+                columns = part.take(pa.array(at)).columns
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(region, pa.int32()), pa.array(away)], ["id", "size", "v", "region", "away"])
+
+    dealt = items.select("id", "size", "v").mapInArrow(deal, "id long, size int, v array<long>, region int, away double")
+    dealt = through_parquet(dealt, "vector-regions")
+    held = dealt.groupBy("size", "region").agg(F.ceil(F.count("*") / TREE_ROWS).cast("int").alias("trees"), F.max("away").alias("radius"))
+    held = through_parquet(held, "vector-radii")
+    for r in held.collect():
+        regions.radii.setdefault(r["size"], {})[r.region] = r.radius
+    held = held.select("size", "region", "trees")
 
     def load(group: pa.Table) -> pa.Table:
         whole, ids = as_matrix(group.column("v")), group.column("id").to_numpy()
-        points = with_height(whole, reach)
+        points = with_height(whole, regions.reach)
         columns = list(zip(*build_pages(ids, points)))
-        return pa.table({
-            "tree": pa.array([group.column("tree")[0].as_py()] * len(columns[0]), pa.int32()),
-            "size": pa.array([whole.shape[1]] * len(columns[0]), pa.int32()),
+        same = {n: pa.array([group.column(n)[0].as_py()] * len(columns[0]), pa.int32()) for n in ("size", "region", "tree")}
+        return pa.table(same | {
             "page": pa.array(columns[0], pa.int32()),
             "routing": as_lists(whole[list(columns[1])]),
             "radius": pa.array(columns[2], pa.float64()),
@@ -143,17 +223,15 @@ def highest_products(vectors: DataFrame, queries: DataFrame, k: int = 5, key: st
         })
 
     schema = (
-        "tree int, size int, page int, routing array<long>, radius double, children array<int>, "
+        "size int, region int, tree int, page int, routing array<long>, radius double, children array<int>, "
         "ids array<long>, vectors array<long>, between array<double>"
     )
-    tree = F.pmod(F.xxhash64("id"), F.lit(trees)).cast("int").alias("tree")
-    index = through_parquet(items.select("id", "size", "v", tree).groupBy("tree", "size").applyInArrow(load, schema), "vector-tree")
-    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block")
-    spread = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    asked = asked.select("id", "size", "v", block, F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
+    tree = F.pmod(F.xxhash64("id", "v"), F.col("trees")).cast("int").alias("tree")
+    rows = dealt.join(held, ["size", "region"]).select("id", "size", "v", "region", tree)
+    index = through_parquet(rows.groupBy("size", "region", "tree").applyInArrow(load, schema), "vector-tree")
 
     def search(nodes: pa.Table, wanted: pa.Table) -> pa.Table:
-        out: list[tuple[int, int, int]] = []
+        out: list[tuple[int, int, int, int]] = []
         if nodes.num_rows and wanted.num_rows:
             nodes = nodes.sort_by("page")
             routing, ids = as_matrix(nodes.column("routing")), nodes.column("ids").combine_chunks()
@@ -167,18 +245,50 @@ def highest_products(vectors: DataFrame, queries: DataFrame, k: int = 5, key: st
                 pages[page] = (page, radius, entries, between.values.to_numpy())
                 at += count
             names = np.concatenate((np.zeros(len(routing), np.int64), ids.flatten().to_numpy()))
-            points = with_height(whole, reach)
-            for own, query in zip(wanted.column("id").to_pylist(), as_matrix(wanted.column("v"))):
-                out += [(own, i, -s) for s, i in search_tree(pages, points, names, whole, query, own, k)]
-        columns = list(zip(*out)) or [(), (), ()]
-        return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("query_id", "id", "score"), columns)})
-
-    keys = ("tree", "block", "size")
-    found = spread.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(search, "query_id long, id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+            points = with_height(whole, regions.reach)
+            about = zip(*(wanted.column(n).to_pylist() for n in ("row", "id", "least")), as_matrix(wanted.column("v")))
+            for row, own, least, query in about:
+                out += [(row, own, i, -s) for s, i in search_tree(pages, points, names, whole, query, own, k, least)]
+        columns = list(zip(*out)) or [()] * 4
+        return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("row", "query_id", "id", "score"), columns)})
+
+    def visit(wanted: DataFrame, first: bool) -> DataFrame:
+        """Search the trees of each query's own region, or of all others that it needs."""
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in small_parts(batches):
+                for at, matrix in usable(part, "v"):
+                    own = part.take(pa.array(at))
+                    least = None if first else own.column("least").cast(pa.float64()).to_numpy(zero_copy_only=False)
+                    visits = pa.array(regions.to_visit(matrix, least), pa.list_(pa.int32()))
+                    yield pa.RecordBatch.from_arrays([*own.columns, visits], [*own.schema.names, "regions"])
+
+        routed = wanted.select("row", "id", "size", "v", "least")
+        routed = through_parquet(routed.mapInArrow(route, "row long, id long, size int, v array<long>, least long, regions array<int>"), "vector-visits")
+        met = routed.select("*", F.explode("regions").alias("region")).drop("regions")
+        needed = met.groupBy("size", "region").agg(F.ceil(F.count("*") / QUERY_ROWS).cast("int").alias("blocks")).join(held, ["size", "region"])
+        needed = through_parquet(needed, "vector-needed")
+        nodes = index.join(needed.drop("trees"), ["size", "region"]).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        met = met.join(needed, ["size", "region"]).withColumn("tree", F.explode(F.sequence(F.lit(0), F.col("trees") - 1)))
+        met = met.withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int")).drop("trees", "blocks")
+        keys = ("size", "region", "tree", "block")
+        found = nodes.drop("blocks").groupBy(*keys).cogroup(met.groupBy(*keys))
+        return found.applyInArrow(search, "row long, query_id long, id long, score long")
+
+    order = Window.partitionBy("row").orderBy(F.desc("score"), "id")
+    own = through_parquet(visit(asked.withColumn("least", F.lit(None).cast("long")), True), "vector-own-region")
+    last = own.withColumn("rank", F.row_number().over(order)).where(F.col("rank") == k).select("row", F.col("score").alias("least"))
+    found = own.unionByName(visit(asked.join(last, "row", "left"), False))
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
 
+def small_parts(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
+    """Batches of few enough rows to hold their distances to all routing objects."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def with_height(whole: np.ndarray, reach: float) -> np.ndarray:
     """Add the coordinate that brings every vector to the squared length ``reach``."""
     points = whole.astype(np.float64)

@@ -39,6 +39,33 @@ def test_search_equals_full_comparison(spark, monkeypatch):
     assert highest_products(frame.limit(0), frame).count() == 0
 
 
+def test_search_takes_repeated_and_missing_ids(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.5, 0.0]), (None, [9.0, 9.0]), (2, [1.0, 1.0]), (3, [1.0, 1.0]), (4, [1.0, 1.0]), (5, [1.0, 1.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = highest_products(frame, frame.where("vec_id = 1 or vec_id is null"), k=2).collect()
+    one = 256 * 256
+    expected = [(1, 1, 2, one), (1, 2, 3, one), (1, 1, 2, one // 2), (1, 2, 3, one // 2), (None, 1, 2, 18 * one), (None, 2, 3, 18 * one)]
+    assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
+
+
+def test_most_regions_are_skipped_on_clustered_vectors():
+    random = np.random.default_rng(3)
+    centers = 256 * random.standard_normal((40, 16))
+    rows = np.floor(np.repeat(centers, 100, axis=0) + random.normal(0, 12, (4000, 16)))
+    reach = float((rows**2).sum(axis=1).max())
+    regions = nearest.Regions(reach, {16: nearest.with_height(rows[::50], reach)})
+    home, away = regions.home(rows)
+    regions.radii[16] = {int(r): float(away[home == r].max()) for r in np.unique(home)}
+    queries = rows[7::50]
+    scores = queries @ rows.T
+    fifth = np.sort(scores, axis=1)[:, -5]
+    own, others = regions.to_visit(queries, None), regions.to_visit(queries, fifth)
+    for best, limit, a, b in zip(scores, fifth, own, others):
+        assert set(home[best >= limit]) <= {*a, *b}
+    assert np.mean([len(b) for b in others]) < 0.25 * len(regions.radii[16])
+    assert all(len(b) == len(regions.radii[16]) - 1 for b in regions.to_visit(queries, np.full(len(queries), np.nan)))
+
+
 def crowded_rows():
     """One label whose vectors all lie around one direction, so that they share a range of every block."""
     random = np.random.default_rng(9)
