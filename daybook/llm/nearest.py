@@ -88,37 +88,45 @@ def build_pages(ids: np.ndarray, points: np.ndarray) -> Iterator[tuple]:
 
 
 def search_tree(pages: dict[int, tuple], points: np.ndarray, ids: np.ndarray, whole: np.ndarray, query: np.ndarray, own: int, k: int, least: int | None = None) -> list[tuple[int, int]]:
-    """The ``k`` best ``(-score, id)`` for one query, best first. ``points`` has the
-    added coordinate, ``whole`` the vectors as integers. Scores under ``least`` may be
-    left out."""
+    """The ``k`` best ``(-score, id)`` for one query, best first, of those that score
+    ``least`` or more. ``pages`` holds each page's radius, its entries, their distances to
+    its routing object and their own radii. ``points`` has the added coordinate, ``whole``
+    the vectors as integers, both with the pages' routing objects first."""
     target = np.append(query, 0.0)
     size = float((target**2).sum()) + float((points[0] ** 2).sum())
-    slack = 1e-7 * (1 + np.sqrt(size))
+    slack, rounding = 1e-7 * (1 + np.sqrt(size)), 1e-7 * (1 + size)
     best: list[tuple[int, int]] = []
     limit = np.inf if least is None else np.sqrt(max(size - 2.0 * least, 0.0))
-    start = float(np.linalg.norm(points[pages[0][0]] - target))
-    queue = [(max(start - pages[0][1], 0.0), 0, start)]
+    start = float(np.linalg.norm(points[0] - target))
+    queue = [(max(start - pages[0][0], 0.0), 0, start)]
     while queue:
-        least, page, away = heapq.heappop(queue)
-        if least > limit + slack:
+        nearest, page, away = heapq.heappop(queue)
+        if nearest > limit + slack:
             break
-        center, radius, entries, between = pages[page]
-        near = np.abs(away - between) <= limit + slack + (0 if entries[0] >= 0 else np.array([pages[-1 - e][1] for e in entries]))
+        _, entries, between, radii = pages[page]
+        near = np.abs(away - between) <= limit + slack + radii
         entries = entries[near]
         if not len(entries):
             continue
         if entries[0] < 0:
             children = -1 - entries
-            distances = np.linalg.norm(points[[pages[c][0] for c in children]] - target, axis=1)
-            for c, d in zip(children.tolist(), distances.tolist()):
-                if d - pages[c][1] <= limit + slack:
-                    heapq.heappush(queue, (max(d - pages[c][1], 0.0), c, d))
+            distances = np.linalg.norm(points[children] - target, axis=1)
+            bounds = distances - radii[near]
+            for c in np.flatnonzero(bounds <= limit + slack).tolist():
+                heapq.heappush(queue, (max(float(bounds[c]), 0.0), int(children[c]), float(distances[c])))
             continue
+        if least is not None:  # products in floating point leave few to compute exactly
+            block = points[entries[0] : entries[-1] + 1] if near.all() else points[entries]
+            entries = entries[block @ target >= least - rounding]
+            if not len(entries):
+                continue
         scores = whole[entries] @ query
-        found = [(-int(s), int(i)) for s, i in zip(scores, ids[entries]) if i != own]
-        best = heapq.nsmallest(k, best + found)
-        if len(best) == k:
-            limit = min(limit, np.sqrt(max(size + 2.0 * best[-1][0], 0.0)))
+        found = [(-s, i) for s, i in zip(scores.tolist(), ids[entries].tolist()) if i != own]
+        if found:
+            best = heapq.nsmallest(k, best + found)
+            if len(best) == k:
+                least = -best[-1][0]
+                limit = min(limit, np.sqrt(max(size - 2.0 * least, 0.0)))
     return best
 
 
@@ -237,12 +245,12 @@ def highest_products(vectors: DataFrame, queries: DataFrame, k: int = 5, key: st
             routing, ids = as_matrix(nodes.column("routing")), nodes.column("ids").combine_chunks()
             members = nodes.column("vectors").combine_chunks().flatten().to_numpy().reshape(-1, routing.shape[1])
             whole = np.concatenate((routing, members))  # routing objects first, by page
-            at, pages = len(routing), {}
-            for page, (count, children, radius, between) in enumerate(
-                zip(ids.value_lengths().to_pylist(), nodes.column("children").to_pylist(), nodes.column("radius").to_pylist(), nodes.column("between"))
+            at, pages, covering = len(routing), {}, nodes.column("radius").to_numpy()
+            for page, (count, children, between) in enumerate(
+                zip(ids.value_lengths().to_pylist(), nodes.column("children").to_pylist(), nodes.column("between"))
             ):
                 entries = -1 - np.array(children) if children else np.arange(at, at + count)
-                pages[page] = (page, radius, entries, between.values.to_numpy())
+                pages[page] = (covering[page], entries, between.values.to_numpy(), covering[children] if children else np.zeros(count))
                 at += count
             names = np.concatenate((np.zeros(len(routing), np.int64), ids.flatten().to_numpy()))
             points = with_height(whole, regions.reach)
